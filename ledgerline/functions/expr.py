@@ -91,7 +91,7 @@ def weekday_abbr(date: str | Column) -> Column:
 
 def money_label(amount: str | Column, currency: str | Column | None = None) -> Column:
     """``1,590 DA``: thousands separators, at most three decimals, then the currency."""
-    text = F.format_number(F.round(col_or(amount), 3), "#,##0.###")
+    text = F.call_function("format_number", F.round(col_or(amount), 3), F.lit("#,##0.###"))
     cur = F.lit("DA") if currency is None else F.coalesce(col_or(currency), F.lit("DA"))
     return F.concat(text, F.lit(" "), cur)
 

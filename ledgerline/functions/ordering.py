@@ -24,11 +24,12 @@ def _order_list(order: Sequence[Column | str]) -> list[Column]:
 
 
 def global_position(df: DataFrame, order: Sequence[Column | str],
-                    name: str = "position") -> DataFrame:
+                    name: str = "position", total_name: str | None = None) -> DataFrame:
     """Add ``name`` = 1-based place of each row in ``order`` over the whole frame.
 
     ``order`` must end with a unique key so that the order is total; the
-    numbering is then deterministic and survives task retries.
+    numbering is then deterministic and survives task retries. With
+    ``total_name`` the number of rows of the whole frame is added as well.
     """
     ordered = (df.orderBy(*_order_list(order))
                  .withColumn("_row_id", F.monotonically_increasing_id())
@@ -36,13 +37,29 @@ def global_position(df: DataFrame, order: Sequence[Column | str],
                  .withColumn("_local", F.col("_row_id").bitwiseAND((1 << _LOCAL_BITS) - 1)))
     sizes = ordered.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("_n").over(Window.partitionBy()).alias(total_name)] if total_name else []
     offsets = sizes.select(
-        "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+        "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), *extra)
     return (ordered.join(F.broadcast(offsets), "_slice")
                    .withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1))
                    .drop("_row_id", "_slice", "_local", "_offset"))
 
 
+def paged(df: DataFrame, order: Sequence[Column | str], page_size: int,
+          page: int | None = None) -> DataFrame:
+    """Number rows in ``order`` and add ``page``, ``total`` and ``total_pages``.
+
+    Every row keeps its page number, so one run serves every page; ``page``
+    keeps a single page.
+    """
+    numbered = global_position(df, order, total_name="total")
+    out = (numbered.withColumn("page", F.ceil(F.col("position") / F.lit(page_size)).cast("long"))
+                   .withColumn("total_pages", F.ceil(F.col("total") / F.lit(page_size)).cast("long")))
+    if page is not None:
+        out = out.filter(F.col("page") == page)
+    return out
+
+
 def keyed_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                    name: str = "position") -> DataFrame:
     """Add ``name`` = 1-based place of each row within its ``keys`` group.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import sales as ops
+from ledgerline.plans.sqltext import pct_change_sql
 from ledgerline.sources.tables import Tables
 
 # Reporting clock used by the standard runs.
@@ -21,17 +22,6 @@ AS_OF = dt.datetime(2025, 12, 31, 23, 0, 0)
 YEAR, MONTH = 2025, 12
 
 
-def pct_change_sql(current: str, previous: str) -> str:
-    """SQL for the percentage change rounded half away from zero to one decimal.
-
-    Computed on integer cents so that ties round exactly as decimals do.
-    """
-    n = f"(CAST(({current} - {previous}) * 100 AS HUGEINT) * 1000)"
-    d = f"CAST({previous} * 100 AS HUGEINT)"
-    return (f"(CASE WHEN {previous} > 0 THEN sign({n}) * ((2 * abs({n}) + {d}) // (2 * {d})) / 10.0 "
-            f"ELSE 0 END)::DOUBLE")
-
-
 def sales_by_period(spark: SparkSession, location: str) -> DataFrame:
     """Every sale of December 2025, newest sale date first."""
     return ops.sales_by_period(Tables(spark, location).sale_headers, YEAR, MONTH)
