@@ -98,3 +98,51 @@ def top_n(df: DataFrame, order: Sequence[Column | str], n: int,
     w = Window.orderBy(*_order_list(order))
     limited = df.orderBy(*_order_list(order)).limit(n)
     return limited.withColumn(name, F.row_number().over(w))
+
+
+_SCANS = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+def _combine(op: str, before: Column, local: Column) -> Column:
+    if op == "sum":
+        return F.coalesce(before, F.lit(0)) + local
+    pick = F.least if op == "min" else F.greatest
+    return F.when(before.isNull(), local).otherwise(pick(before, local))
+
+
+def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+               value: Column | str, op: str, name: str) -> DataFrame:
+    """Add ``name`` = running ``op`` (sum, min or max) of ``value`` within each
+    ``keys`` group, over rows up to and including the current one in ``order``.
+
+    A window partitioned by the key would scan a hot key in one task. Here the
+    rows are range-partitioned on (keys, order) so a hot key spans many slices;
+    every slice scans its own rows, the per-(key, slice) totals (one row per
+    pair) are combined across slices, and each row adds the combined value of
+    the slices before it. ``order`` must make the order total. NULL values are
+    skipped as by the aggregate functions; ``keys`` may be empty.
+    """
+    agg = _SCANS[op]
+    val = F.col(value) if isinstance(value, str) else value
+    ordered = (df.withColumn("_scan_v", val)
+                 .orderBy(*[F.col(k) for k in keys], *_order_list(order))
+                 .withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS)))
+    upto = (Window.partitionBy("_slice", *keys).orderBy(*_order_list(order))
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ordered.withColumn("_scan_local", agg("_scan_v").over(upto))
+    totals = local.groupBy(*keys, "_slice").agg(agg("_scan_v").alias("_scan_total"))
+    earlier = (Window.partitionBy(*keys).orderBy("_slice")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*keys, "_slice", agg("_scan_total").over(earlier).alias("_scan_before"))
+    renamed = [f"_scan_k{i}" for i in range(len(keys))]
+    offsets = offsets.toDF(*renamed, "_slice_o", "_scan_before")
+    cond = [F.col("_slice") == F.col("_slice_o")] + [
+        F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
+    joined = local.join(offsets, cond)
+    result = F.when(F.col("_scan_local").isNull(), F.col("_scan_before")).otherwise(
+        _combine(op, F.col("_scan_before"), F.col("_scan_local")))
+    if op == "sum":
+        result = F.when(F.col("_scan_local").isNull() & F.col("_scan_before").isNull(),
+                        F.lit(None)).otherwise(result)
+    return joined.withColumn(name, result).drop(
+        "_scan_v", "_slice", "_scan_local", "_slice_o", "_scan_before", *renamed)

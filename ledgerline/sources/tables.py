@@ -131,3 +131,42 @@ def export_json(df: DataFrame, location: str) -> str:
        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
        .json(location))
     return location
+
+
+def committed_outputs(spark: SparkSession, out: str) -> str | None:
+    """The attempt folder recorded as complete under ``out``, if any."""
+    from pyspark.errors import AnalysisException
+    try:
+        rows = spark.read.schema("attempt string").json(os.path.join(out, "_committed")).collect()
+    except AnalysisException:
+        return None
+    return rows[0]["attempt"] if rows else None
+
+
+def publish_outputs(spark: SparkSession, out: str, parts: dict[str, DataFrame],
+                    tables: dict[str, DataFrame] | None = None) -> str:
+    """Write the outputs of one job run under ``out`` and record them as complete.
+
+    Each run writes into a fresh attempt folder; only when every part is
+    written is the attempt recorded in ``out/_committed``. A rerun after a
+    stop finds the recorded attempt and writes nothing again, so a change is
+    never applied twice; an unfinished attempt is simply ignored. ``tables``
+    are written as snapshots (facts partitioned by month).
+    """
+    import uuid
+    done = committed_outputs(spark, out)
+    if done is not None:
+        return done
+    attempt = os.path.join(out, f"attempt-{uuid.uuid4().hex}")
+    for name, df in parts.items():
+        df.write.mode("errorifexists").parquet(os.path.join(attempt, name))
+    for name, df in (tables or {}).items():
+        write_table(df, os.path.join(attempt, "snapshot"), name)
+    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode(
+        "errorifexists").json(os.path.join(out, "_committed"))
+    return attempt
+
+
+def read_output(spark: SparkSession, attempt: str, part: str) -> DataFrame:
+    """Read back one part written by ``publish_outputs``."""
+    return spark.read.parquet(os.path.join(attempt, part))
