@@ -186,3 +186,132 @@ def logins(location: str) -> dict[int, tuple]:
         last[k] = max(last.get(k, e["ts"]), e["ts"])
         count[k] = count.get(k, 0) + 1
     return {k: (k, last[k], count[k]) for k in last}
+
+
+# ---- sale-creation requests -------------------------------------------------
+import json
+import re
+from decimal import ROUND_HALF_UP
+
+
+def _requests(location: str, pick) -> list[dict]:
+    seen, out = set(), []
+    for r in sorted(rows(location, "sale_requests"), key=lambda r: r["seq"]):
+        if r["seq"] in seen or not pick(r["endpoint"]):
+            continue
+        seen.add(r["seq"])
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            body = None
+        out.append({**r, "b": body if isinstance(body, dict) else None})
+    return out
+
+
+def _text(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return str(v)
+
+
+def _blank(v) -> bool:
+    return v is None or _text(v) == ""
+
+
+def _whole(v) -> bool:
+    t = _text(v)
+    return t is not None and re.fullmatch(r"[0-9]+", t.strip()) is not None and int(t.strip()) > 0
+
+
+def _number(v):
+    try:
+        return Decimal(_text(v))
+    except Exception:
+        return None
+
+
+def _next_numbers(location: str) -> dict[int, int]:
+    best: dict[int, int] = {}
+    for s in rows(location, "sale_headers"):
+        m = re.fullmatch(r"SALE-([0-9]{4})-([0-9]+)", s["reference"] or "")
+        if m:
+            y, n = int(m.group(1)), int(m.group(2))
+            best[y] = max(best.get(y, 0), n)
+    return best
+
+
+def ingest(location: str) -> dict[int, tuple]:
+    best = _next_numbers(location)
+    out = {}
+    for r in _requests(location, lambda e: e == "/api/sales-transactions"):
+        b = r["b"]
+        if b is None or any(_blank(b.get(k)) for k in ("client_name", "client_phone", "client_type")):
+            continue
+        if b["client_type"] not in ("Residential", "Professional"):
+            continue
+        if b.get("status") is not None and b["status"] not in ("Draft", "Validated", "Completed", "Cancelled"):
+            continue
+        items = b.get("items") or []
+        ok = all(_whole(it.get("quantity")) and _number(it.get("unit_price")) is not None
+                 and _number(it.get("unit_price")) >= 0 for it in items)
+        if not ok:
+            continue
+        total = sum((int(_text(it["quantity"]).strip())
+                     * _number(it["unit_price"]).quantize(Decimal("0.01"), ROUND_HALF_UP)
+                     for it in items), Decimal(0))
+        y = r["ts"].year
+        best[y] = best.get(y, 0) + 1
+        cid = b.get("client_id")
+        out[r["seq"]] = (r["seq"], f"SALE-{y}-{best[y]:03d}", None if cid is None else int(cid),
+                         b["client_name"], b["client_type"], b.get("status") or "Draft", total, len(items))
+    return out
+
+
+def walk_in_clients(location: str) -> dict[int, tuple]:
+    phones = {c["phone"] for c in rows(location, "client_accounts")}
+    out = {}
+    for r in _requests(location, lambda e: e == "/api/sales-transactions"):
+        b = r["b"]
+        if b is None or b.get("client_id") is not None:
+            continue
+        if any(_blank(b.get(k)) for k in ("client_name", "client_phone", "client_type")):
+            continue
+        if b["client_type"] not in ("Residential", "Professional") or _text(b["client_phone"]) in phones:
+            continue
+        phones.add(_text(b["client_phone"]))
+        out[r["seq"]] = (r["seq"], b["client_name"], _text(b["client_phone"]), b["client_type"],
+                         b.get("client_email"), b.get("client_address"))
+    return out
+
+
+def carts(location: str) -> dict[int, tuple]:
+    arts = {a["article_id"]: dict(a) for a in rows(location, "articles")}
+    best = _next_numbers(location)
+    out = {}
+    for r in _requests(location, lambda e: e.endswith("/from-recommendations")):
+        b = r["b"]
+        if b is None or any(_blank(b.get(k)) for k in ("clientId", "client_name", "client_phone",
+                                                         "client_type")):
+            continue
+        if _text(b["clientId"]).strip() == "0":
+            continue
+        items = b.get("items") or []
+        if not items:
+            continue
+        if any(it.get("article_id") not in arts or not _whole(it.get("quantity")) for it in items):
+            continue
+        need: dict[str, int] = {}
+        for it in items:
+            need[it["article_id"]] = need.get(it["article_id"], 0) + int(_text(it["quantity"]).strip())
+        if any(arts[a]["stock"] is not None and arts[a]["stock"] < q for a, q in need.items()):
+            continue
+        for a, q in need.items():
+            if arts[a]["stock"] is not None:
+                arts[a]["stock"] -= q
+        y = r["ts"].year
+        best[y] = best.get(y, 0) + 1
+        total = sum((arts[a]["price"] * q for a, q in need.items()), Decimal(0))
+        out[r["seq"]] = (r["seq"], f"SALE-{y}-{best[y]:03d}", int(_text(b["clientId"])), total, len(need))
+    return out
