@@ -107,38 +107,49 @@ def _no_trailing_zeros(amount: Column) -> Column:
     return F.regexp_replace(amount.cast(StringType()), r"\.?0+$", "")
 
 
-def rule_hits(window: DataFrame) -> DataFrame:
-    """All rule hits of the audit window: one row per (sale, rule) that fires.
+def _hits(rows: DataFrame, rules: list) -> DataFrame:
+    hits = rows.select("sale_id", "created_by",
+                       F.explode(F.filter(F.array(*rules), lambda h: h.isNotNull())).alias("hit"))
+    return hits.select(F.col("created_by").alias("advisor_id"), "sale_id", "hit.title",
+                       "hit.severity", "hit.description")
 
-    The spike rule compares each sale with its creator's window mean, this
-    sale included; the comparison ``total * n > 3 * sum`` is exact.
-    """
-    stats = window.groupBy("created_by").agg(
-        F.sum("total").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    w = window.join(stats, "created_by")
+
+def per_sale_hits(window: DataFrame) -> DataFrame:
+    """Hits of the rules that look at one sale only: off-hours creation and quick edits."""
     total = F.col("total")
     hour = F.hour("created_at")
-    avg = F.col("_sum") / F.col("_n")
     elapsed = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("updated_at"))
     minutes = F.round(elapsed.cast("decimal(20,0)") / F.lit(60_000_000), 1)
     off_hours = F.when((hour < OPENING_HOUR) | (hour >= CLOSING_HOUR), F.struct(
         F.lit(OFF_HOURS_TITLE).alias("title"), F.lit("MEDIUM").alias("severity"),
         F.concat(F.lit("Created at "),
                  F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")).alias("description")))
+    quick = F.when(elapsed.between(0, QUICK_EDIT_MICROS) & (total > LARGE_SALE), F.struct(
+        F.lit(QUICK_EDIT_TITLE).alias("title"), F.lit("LOW").alias("severity"),
+        F.concat(F.lit("Updated "), minutes.cast(StringType()),
+                 F.lit(" min after creation")).alias("description")))
+    return _hits(window, [off_hours, quick])
+
+
+def spike_hits(window: DataFrame) -> DataFrame:
+    """Hits of the amount-spike rule, which compares each sale with its creator's
+    mean over the whole window (this sale included); ``total * n > 3 * sum`` is exact."""
+    stats = window.groupBy("created_by").agg(
+        F.sum("total").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    w = window.join(stats, "created_by")
+    total = F.col("total")
+    avg = F.col("_sum") / F.col("_n")
     spike = F.when((F.col("_sum") > 0) & (total * F.col("_n") > F.lit(SPIKE_FACTOR) * F.col("_sum"))
                    & (total > LARGE_SALE), F.struct(
         F.lit(AMOUNT_SPIKE_TITLE).alias("title"), F.lit("HIGH").alias("severity"),
         F.concat(F.lit("Total "), _no_trailing_zeros(total), F.lit(" vs avg "),
                  F.round(avg, 0).cast(LongType()).cast(StringType())).alias("description")))
-    quick = F.when(elapsed.between(0, QUICK_EDIT_MICROS) & (total > LARGE_SALE), F.struct(
-        F.lit(QUICK_EDIT_TITLE).alias("title"), F.lit("LOW").alias("severity"),
-        F.concat(F.lit("Updated "), minutes.cast(StringType()),
-                 F.lit(" min after creation")).alias("description")))
-    hits = w.select("sale_id", "created_by",
-                    F.explode(F.filter(F.array(off_hours, spike, quick), lambda h: h.isNotNull()))
-                    .alias("hit"))
-    return hits.select(F.col("created_by").alias("advisor_id"), "sale_id", "hit.title",
-                       "hit.severity", "hit.description")
+    return _hits(w, [spike])
+
+
+def rule_hits(window: DataFrame) -> DataFrame:
+    """All rule hits of the audit window: one row per (sale, rule) that fires."""
+    return per_sale_hits(window).unionByName(spike_hits(window))
 
 
 def detect_suspicious_sales(sales: DataFrame, flags: DataFrame, as_of: dt.datetime,

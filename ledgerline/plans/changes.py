@@ -82,9 +82,10 @@ def record_logins(spark: SparkSession, location: str, out: str | None = None) ->
     return _publish(spark, result, "staff_users", out, "record-logins")
 
 
-def change_log_results(t: Tables) -> dict[str, tuple[str, ChangeResult]]:
-    """Every target's job over the same snapshots, keyed by target."""
-    log = t.change_events
+def change_log_results(t: Tables, log: DataFrame | None = None) -> dict[str, tuple[str, ChangeResult]]:
+    """Every target's job over the same snapshots (and ``log``, by default the
+    stored change log), keyed by target."""
+    log = t.change_events if log is None else log
     return {
         "sale": ("sale_headers", sale_changes.apply_sale_events(t.sale_headers, log)),
         "invoice": ("invoices", invoice_changes.apply_invoice_payments(t.invoices, log)),

@@ -75,11 +75,12 @@ class Tables:
     table; nothing is read until an action runs.
     """
 
-    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet",
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.location = location
         self.fmt = fmt
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
