@@ -67,3 +67,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for intermediate tables."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, survives the loss of any
+    executor (the files are on shared storage), and, unlike a checkpointed
+    RDD, gives the optimizer the real size of the data for its join choices.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
