@@ -121,3 +121,24 @@ SELECT s.reference, count(*) AS expected,
                      s.sale_id DESC) AS timeline
 FROM sale_headers s LEFT JOIN staff_users u ON u.user_id = s.created_by GROUP BY s.reference
 """
+
+
+def audit_run_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Per advisor: sales checked by the audit, whole-number average sale and new flags."""
+    t = Tables(spark, location)
+    new_flags = ops.detect_suspicious_sales(t.sale_headers, t.sale_flags, AS_OF, AUDIT_DAYS)
+    return ops.audit_run_summary(t.staff_users, t.sale_headers, new_flags, AS_OF, AUDIT_DAYS)
+
+
+def append_suspicious_flags(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Run the audit and write ``sale_flags`` with the new flags appended (ids derived from
+    their key, so a rerun over the new snapshot appends nothing)."""
+    from ledgerline.session import scratch_path
+    from ledgerline.sources.tables import publish_outputs, read_output
+    t = Tables(spark, location)
+    new_flags = ops.as_flag_rows(ops.detect_suspicious_sales(t.sale_headers, t.sale_flags, AS_OF,
+                                                             AUDIT_DAYS))
+    out = out or scratch_path(spark, "suspicious-sale-audit")
+    attempt = publish_outputs(spark, out, {"new_flags": new_flags},
+                              {"sale_flags": t.sale_flags.unionByName(new_flags)})
+    return read_output(spark, attempt, "new_flags")

@@ -25,3 +25,23 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, duck, job, sql):
     assert_same(job(spark, sf001), duck, sql)
+
+
+def test_audit_is_idempotent(spark, sf001, tmp_path):
+    from ledgerline.operators import audit as ops
+    from ledgerline.sources.tables import load_snapshot
+    added = audit.append_suspicious_flags(spark, sf001, out=str(tmp_path / "run1"))
+    assert added.count() > 0
+    import glob
+    snap = glob.glob(str(tmp_path / "run1" / "attempt-*" / "snapshot"))[0]
+    flags = load_snapshot(spark, snap, "sale_flags")
+    from ledgerline.sources.tables import Tables
+    again = ops.detect_suspicious_sales(Tables(spark, sf001).sale_headers, flags, audit.AS_OF,
+                                        audit.AUDIT_DAYS)
+    assert again.count() == 0
+
+
+def test_audit_summary_counts_new_flags(spark, sf001):
+    summary = audit.audit_run_summary(spark, sf001)
+    flags = audit.suspicious_sale_audit(spark, sf001)
+    assert sum(r.new_flags for r in summary.collect()) == flags.count()
