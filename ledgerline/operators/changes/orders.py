@@ -47,8 +47,8 @@ def apply_order_events(orders: DataFrame, employees: DataFrame, log: DataFrame)
     cand = cand.join(first_sign, ["order_id", "_seg"], "left")
     accepted_sign = F.col("_sign") & (F.col("seq") == F.col("_first_sign"))
     cand = cand.withColumn("_ok", F.col("_vs") | F.coalesce(accepted_sign, F.lit(False)))
-    verdict = cand.select("seq", "_ok")
-    ev = ev.join(verdict, "seq", "left")
+    outcome = cand.select("seq", "_ok")
+    ev = ev.join(outcome, "seq", "left")
     ok = F.coalesce(F.col("_ok"), F.lit(False))
     reason = first_reason(
         (~known, "unknown order"),
