@@ -110,8 +110,20 @@ def _combine(op: str, before: Column, local: Column) -> Column:
     return F.when(before.isNull(), local).otherwise(pick(before, local))
 
 
+# Width of the ``seq`` buckets used as scan slices: a slice of one key holds at most
+# this many changes, however many changes the key has.
+SEQ_BUCKET = 1 << 20
+
+
+def seq_slice(seq: Column | str = "seq", descending: bool = False) -> Column:
+    """Scan slice of a unique sequence number (ascending slices follow ``seq``)."""
+    c = F.col(seq) if isinstance(seq, str) else seq
+    b = F.floor(c / F.lit(SEQ_BUCKET))
+    return -b if descending else b
+
+
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-               value: Column | str, op: str, name: str) -> DataFrame:
+               value: Column | str, op: str, name: str, slices: Column | None = None) -> DataFrame:
     """Add ``name`` = running ``op`` (sum, min or max) of ``value`` within each
     ``keys`` group, over rows up to and including the current one in ``order``.
 
@@ -121,12 +133,20 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     pair) are combined across slices, and each row adds the combined value of
     the slices before it. ``order`` must make the order total. NULL values are
     skipped as by the aggregate functions; ``keys`` may be empty.
+
+    When the order follows a unique sequence number, ``slices`` (for example
+    ``seq_slice()``) gives each row its slice directly, ascending with the
+    order; every slice then holds a bounded number of rows per key and no
+    range-partitioning sort (with its sampling pass) is needed.
     """
     agg = _SCANS[op]
     val = F.col(value) if isinstance(value, str) else value
-    ordered = (df.withColumn("_scan_v", val)
-                 .orderBy(*[F.col(k) for k in keys], *_order_list(order))
-                 .withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS)))
+    if slices is not None:
+        ordered = df.withColumn("_scan_v", val).withColumn("_slice", slices.cast("long"))
+    else:
+        ordered = (df.withColumn("_scan_v", val)
+                     .orderBy(*[F.col(k) for k in keys], *_order_list(order))
+                     .withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS)))
     upto = (Window.partitionBy("_slice", *keys).orderBy(*_order_list(order))
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ordered.withColumn("_scan_local", agg("_scan_v").over(upto))

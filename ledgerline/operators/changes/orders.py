@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.ordering import keyed_scan
+from ledgerline.functions.ordering import keyed_scan, seq_slice
 from ledgerline.operators.changes.common import (
     ChangeResult, changes_for, decision, first_reason, replace_rows,
 )
@@ -36,7 +36,7 @@ def apply_order_events(orders: DataFrame, employees: DataFrame, log: DataFrame)
     is_sign = known & (F.col("action") == "sign")
     ev = ev.withColumns({"_vs": valid_status, "_sign": is_sign})
     cand = keyed_scan(ev.filter(F.col("_vs") | F.col("_sign")), ["order_id"], ["seq"],
-                      F.col("_vs").cast("long"), "sum", "_seg")
+                      F.col("_vs").cast("long"), "sum", "_seg", slices=seq_slice())
     openers = cand.filter(F.col("_vs")).select("order_id", "_seg", F.col("status").alias("_seg_status"))
     cand = (cand.join(openers, ["order_id", "_seg"], "left")
                 .withColumn("_seg_status", F.when(F.col("_seg") == 0, F.col("_s0"))

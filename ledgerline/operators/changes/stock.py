@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from ledgerline.functions.ordering import keyed_scan
+from ledgerline.functions.ordering import keyed_scan, seq_slice
 from ledgerline.operators.changes.common import (
     ChangeResult, changes_for, decision, first_reason, replace_rows,
 )
@@ -48,8 +48,9 @@ def apply_stock_movements(articles: DataFrame, log: DataFrame) -> ChangeResult:
                .otherwise(F.lit(-_BIG).cast(_WIDE)),
         "_b": F.when(F.col("action") == "subtract", F.lit(0).cast(_WIDE))
                .when(F.col("action") == "set", q)})
-    applied = keyed_scan(applied, ["article_id"], ["seq"], "_a", "sum", "_S")
-    applied = keyed_scan(applied, ["article_id"], ["seq"], F.col("_b") - F.col("_S"), "max", "_M")
+    applied = keyed_scan(applied, ["article_id"], ["seq"], "_a", "sum", "_S", slices=seq_slice())
+    applied = keyed_scan(applied, ["article_id"], ["seq"], F.col("_b") - F.col("_S"), "max", "_M",
+                         slices=seq_slice())
     x0 = F.coalesce(F.col("_stock0"), F.lit(0)).cast(_WIDE)
     applied = applied.withColumn(
         "_stock", (F.col("_S") + F.greatest(x0, F.coalesce("_M", x0))).cast(IntegerType()))
