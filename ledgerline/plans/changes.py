@@ -26,8 +26,9 @@ from ledgerline.sources.tables import Tables, publish_outputs, read_output
 def _publish(spark: SparkSession, result: ChangeResult, table: str, out: str | None,
              job: str) -> DataFrame:
     out = out or scratch_path(spark, job)
-    parts = {"summary": result.summary, "decisions": result.decisions,
-             "rejected": result.rejected, **result.extra}
+    parts = {"decisions": result.decisions,
+             "rejected": lambda read: read("decisions").filter(~F.col("accepted")),
+             "summary": result.summary, **result.extra}
     attempt = publish_outputs(spark, out, parts, {table: result.snapshot})
     return read_output(spark, attempt, "summary")
 
@@ -120,7 +121,7 @@ def apply_change_log(spark: SparkSession, location: str, out: str | None = None)
     decisions = all_decisions(results, t.change_events)
     out = out or scratch_path(spark, "apply-change-log")
     tables = {table: result.snapshot for table, result in results.values()}
-    attempt = publish_outputs(spark, out, {"decisions": decisions,
-                                           "rejected": decisions.filter(~F.col("accepted"))},
-                              tables)
+    attempt = publish_outputs(spark, out, {
+        "decisions": decisions,
+        "rejected": lambda read: read("decisions").filter(~F.col("accepted"))}, tables)
     return read_output(spark, attempt, "decisions")
