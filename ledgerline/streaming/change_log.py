@@ -1,7 +1,9 @@
 """The change log applied as an unbounded stream.
 
-Each micro-batch drops the changes whose ``seq`` was already applied (a copy
-can arrive in a later batch), applies the rest per target in ``seq`` order on
+Each micro-batch drops the changes whose ``seq`` is not above the highest
+``seq`` already applied (such a row can only be a copy of an applied change,
+since a change never arrives after a later one was applied; the progress is
+one number), applies the rest per target in ``seq`` order on
 top of the snapshots left by the previous batch, and commits its decisions
 and the seven new snapshots exactly once. Spark's checkpoint records which
 input was consumed; a batch replayed after a stop finds its commit and does
@@ -20,7 +22,9 @@ from pyspark.sql import functions as F
 from ledgerline.plans.changes import all_decisions, change_log_results
 from ledgerline.sources.schemas import CHANGE_EVENTS
 from ledgerline.sources.tables import Tables, load_snapshot
-from ledgerline.streaming.batches import stream_reader, commit_batch, committed_batches, is_committed, read_batches
+from ledgerline.streaming.batches import (
+    commit_batch, committed_batches, is_committed, read_batches, stream_reader,
+)
 
 CHANGED_TABLES = ("sale_headers", "invoices", "articles", "warehouse_orders", "reports",
                   "sale_flags", "staff_users")
@@ -47,23 +51,35 @@ def run_change_stream(spark: SparkSession, location: str, source: str, out: str,
         if is_committed(session, root, batch_id):
             return
         tables = _current_tables(session, location, root)
-        applied = read_batches(session, root, "decisions")
+        done = committed_batches(session, root)
         fresh = batch.dropDuplicates(["seq"])
-        if applied is not None:
-            fresh = fresh.join(applied.select("seq"), "seq", "left_anti")
+        if done:
+            # Every change up to the highest applied seq was applied or is a copy.
+            applied_up_to = session.read.parquet(os.path.join(done[-1][1], "progress")).first()["seq"]
+            if applied_up_to is not None:
+                fresh = fresh.filter(F.col("seq") > F.lit(applied_up_to))
         results = change_log_results(tables, log=fresh)
         decisions = all_decisions(results, fresh)
         snapshots = {table: result.snapshot for table, result in results.values()}
+        # Latest login per user over all batches so far (one row per user who logged in).
         logins = results["user"][1].summary.select("user_id", "last_login")
-        earlier = read_batches(session, root, "logins")
-        if earlier is not None:
-            best = (earlier.select("user_id", "last_login").unionByName(logins)
-                           .groupBy("user_id").agg(F.max("last_login").alias("_best")))
+        if done:
+            earlier = session.read.parquet(os.path.join(done[-1][1], "logins"))
+            logins = (earlier.unionByName(logins).groupBy("user_id")
+                             .agg(F.max("last_login").alias("last_login")))
             users = snapshots["staff_users"]
-            snapshots["staff_users"] = (users.join(best, "user_id", "left")
+            snapshots["staff_users"] = (users.join(logins.withColumnRenamed("last_login", "_best"),
+                                                   "user_id", "left")
                                         .withColumn("last_login", F.coalesce("_best", "last_login"))
                                         .select(*users.columns))
-        commit_batch(session, root, batch_id, {"decisions": decisions, "logins": logins}, snapshots)
+        previous = None
+        if done:
+            previous = session.read.parquet(os.path.join(done[-1][1], "progress"))
+        progress = fresh.agg(F.max("seq").alias("seq"))
+        if previous is not None:
+            progress = progress.unionByName(previous).agg(F.max("seq").alias("seq"))
+        commit_batch(session, root, batch_id,
+                     {"decisions": decisions, "logins": logins, "progress": progress}, snapshots)
 
     query = (stream.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoint"))
              .foreachBatch(sink).trigger(availableNow=True).start())

@@ -72,3 +72,22 @@ def test_change_stream_equals_batch(spark, sf001, tmp_path):
     want = changes.apply_change_log(spark, sf001, out=str(tmp_path / "batch")).select(
         "seq", "target", "action", "accepted")
     assert _as_set(got.collect()) == _as_set(want.collect())
+
+
+def test_change_stream_keeps_snapshots_current(spark, sf001, tmp_path):
+    from ledgerline.sources.tables import load_snapshot
+    from ledgerline.streaming.batches import committed_batches
+    table = pq.read_table(os.path.join(sf001, "change_events.parquet"))
+    table = table.take(sorted(range(table.num_rows), key=lambda i: table["seq"][i].as_py()))
+    src = _split(table, tmp_path / "src", 3, repeat_tail=25)
+    out = tmp_path / "out"
+    streams.stream_change_log(spark, sf001, out=str(out), source=src)
+    latest = committed_batches(spark, str(out / "batches"))[-1][1]
+    users = {r.user_id: r.last_login for r in load_snapshot(spark, os.path.join(latest, "snapshot"),
+                                                            "staff_users").collect()}
+    logins = changes.record_logins(spark, sf001, out=str(tmp_path / "logins")).collect()
+    assert logins and all(users[r.user_id] == r.last_login for r in logins)
+    stock = {r.article_id: r.stock for r in load_snapshot(spark, os.path.join(latest, "snapshot"),
+                                                          "articles").collect()}
+    moved = changes.apply_stock_movements(spark, sf001, out=str(tmp_path / "stock")).collect()
+    assert moved and all(stock[r.article_id] == r.stock for r in moved)
