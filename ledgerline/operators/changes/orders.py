@@ -22,8 +22,14 @@ from ledgerline.operators.procurement import ORDER_STATUSES
 from ledgerline.operators.workforce import user_employee
 
 
-def apply_order_events(orders: DataFrame, employees: DataFrame, log: DataFrame) -> ChangeResult:
-    """Apply status and sign events to warehouse orders in ``seq`` order per order."""
+def apply_order_events(orders: DataFrame, employees: DataFrame, log: DataFrame,
+                       stage=None) -> ChangeResult:
+    """Apply status and sign events to warehouse orders in ``seq`` order per order.
+
+    ``stage`` (a function of a DataFrame) keeps the decided candidate events,
+    which several outputs read.
+    """
+    stage = stage or (lambda df: df)
     events = changes_for(log, "order").select("seq", "ts", "actor_id", "action", "order_id",
                                               "status", "arrived_date")
     state = orders.select("order_id", F.col("status").alias("_s0"), F.lit(True).alias("_known"))
@@ -46,7 +52,7 @@ def apply_order_events(orders: DataFrame, employees: DataFrame, log: DataFrame)
                       .agg(F.min("seq").alias("_first_sign")))
     cand = cand.join(first_sign, ["order_id", "_seg"], "left")
     accepted_sign = F.col("_sign") & (F.col("seq") == F.col("_first_sign"))
-    cand = cand.withColumn("_ok", F.col("_vs") | F.coalesce(accepted_sign, F.lit(False)))
+    cand = stage(cand.withColumn("_ok", F.col("_vs") | F.coalesce(accepted_sign, F.lit(False))))
     outcome = cand.select("seq", "_ok")
     ev = ev.join(outcome, "seq", "left")
     ok = F.coalesce(F.col("_ok"), F.lit(False))

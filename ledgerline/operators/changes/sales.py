@@ -17,8 +17,13 @@ from ledgerline.operators.changes.common import (
 )
 
 
-def apply_sale_events(sales: DataFrame, log: DataFrame) -> ChangeResult:
-    """Apply validate and complete events to sale headers in ``seq`` order per sale."""
+def apply_sale_events(sales: DataFrame, log: DataFrame, stage=None) -> ChangeResult:
+    """Apply validate and complete events to sale headers in ``seq`` order per sale.
+
+    ``stage`` (a function of a DataFrame) keeps the decided events, which every
+    output reads.
+    """
+    stage = stage or (lambda df: df)
     events = changes_for(log, "sale").select("seq", "ts", "actor_id", "action", "sale_id")
     state = sales.select("sale_id", F.col("status").alias("_s0"), F.lit(True).alias("_known"))
     ev = events.join(state, "sale_id", "left")
@@ -37,8 +42,8 @@ def apply_sale_events(sales: DataFrame, log: DataFrame) -> ChangeResult:
         (~known, "unknown sale"),
         (~F.coalesce(F.col("action").isin("validate", "complete"), F.lit(False)), "unknown action"),
         (F.lit(True), "transition not allowed from the current status"))
-    decided = ev.select("seq", "ts", "actor_id", "action", "sale_id", known.alias("_known"),
-                        "_v", "_c", *decision(accepted, reason))
+    decided = stage(ev.select("seq", "ts", "actor_id", "action", "sale_id", known.alias("_known"),
+                              "_v", "_c", *decision(accepted, reason)))
     decisions = decided.select("seq", F.lit("sale").alias("target"), "action", "accepted", "reason")
 
     per_sale = (decided.filter(F.col("_known"))

@@ -25,8 +25,13 @@ _BIG = 10 ** 18
 _WIDE = "decimal(38,0)"
 
 
-def apply_stock_movements(articles: DataFrame, log: DataFrame) -> ChangeResult:
-    """Apply stock movements to active articles in ``seq`` order per article."""
+def apply_stock_movements(articles: DataFrame, log: DataFrame, stage=None) -> ChangeResult:
+    """Apply stock movements to active articles in ``seq`` order per article.
+
+    ``stage`` (a function of a DataFrame) keeps the decided movements and the
+    stock after each, which several outputs read.
+    """
+    stage = stage or (lambda df: df)
     moves = changes_for(log, "article").select("seq", "ts", "actor_id", "action", "article_id",
                                                "quantity")
     state = articles.select("article_id", F.col("stock").alias("_stock0"),
@@ -39,7 +44,7 @@ def apply_stock_movements(articles: DataFrame, log: DataFrame) -> ChangeResult:
     ok = active & qty_ok & op_ok
     reason = first_reason((~known, "unknown article"), (~active, "inactive article"),
                           (~qty_ok, "missing or zero quantity"), (~op_ok, "unknown operation"))
-    decided = ev.select("*", *decision(ok, reason))
+    decided = stage(ev.select("*", *decision(ok, reason)))
     decisions = decided.select("seq", F.lit("article").alias("target"), "action", "accepted", "reason")
 
     q = F.col("quantity").cast(_WIDE)
@@ -52,8 +57,8 @@ def apply_stock_movements(articles: DataFrame, log: DataFrame) -> ChangeResult:
     applied = keyed_scan(applied, ["article_id"], ["seq"], F.col("_b") - F.col("_S"), "max", "_M",
                          slices=seq_slice())
     x0 = F.coalesce(F.col("_stock0"), F.lit(0)).cast(_WIDE)
-    applied = applied.withColumn(
-        "_stock", (F.col("_S") + F.greatest(x0, F.coalesce("_M", x0))).cast(IntegerType()))
+    applied = stage(applied.withColumn(
+        "_stock", (F.col("_S") + F.greatest(x0, F.coalesce("_M", x0))).cast(IntegerType())))
     rejected_per = (decided.filter(known & ~F.col("accepted")).groupBy("article_id")
                            .agg(F.count(F.lit(1)).cast(IntegerType()).alias("rejected_moves")))
     per_article = (applied.groupBy("article_id")

@@ -19,7 +19,7 @@ from ledgerline.operators.changes import reports as report_changes
 from ledgerline.operators.changes import sales as sale_changes
 from ledgerline.operators.changes import stock as stock_changes
 from ledgerline.operators.changes.common import ChangeResult
-from ledgerline.session import scratch_path
+from ledgerline.session import materialize, scratch_path
 from ledgerline.sources.tables import Tables, publish_outputs, read_output
 
 
@@ -36,28 +36,30 @@ def _publish(spark: SparkSession, result: ChangeResult, table: str, out: str | N
 def apply_sale_events(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Validate and complete events applied to sale headers."""
     t = Tables(spark, location)
-    result = sale_changes.apply_sale_events(t.sale_headers, t.change_events)
+    result = sale_changes.apply_sale_events(t.sale_headers, t.change_events, stage=materialize)
     return _publish(spark, result, "sale_headers", out, "apply-sale-events")
 
 
 def apply_invoice_payments(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Payments applied to invoices."""
     t = Tables(spark, location)
-    result = invoice_changes.apply_invoice_payments(t.invoices, t.change_events)
+    result = invoice_changes.apply_invoice_payments(t.invoices, t.change_events,
+                                                    stage=materialize)
     return _publish(spark, result, "invoices", out, "apply-invoice-payments")
 
 
 def apply_stock_movements(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Stock movements applied to active articles."""
     t = Tables(spark, location)
-    result = stock_changes.apply_stock_movements(t.articles, t.change_events)
+    result = stock_changes.apply_stock_movements(t.articles, t.change_events, stage=materialize)
     return _publish(spark, result, "articles", out, "apply-stock-movements")
 
 
 def apply_order_events(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Status changes and signatures applied to purchase orders."""
     t = Tables(spark, location)
-    result = order_changes.apply_order_events(t.warehouse_orders, t.employees, t.change_events)
+    result = order_changes.apply_order_events(t.warehouse_orders, t.employees, t.change_events,
+                                               stage=materialize)
     return _publish(spark, result, "warehouse_orders", out, "apply-order-events")
 
 
@@ -65,7 +67,7 @@ def apply_report_read_marks(spark: SparkSession, location: str, out: str | None
     """Read marks (single and mark-all) applied to reports."""
     t = Tables(spark, location)
     result = report_changes.apply_report_read_marks(t.reports, t.staff_users, t.employees,
-                                                    t.change_events)
+                                                    t.change_events, stage=materialize)
     return _publish(spark, result, "reports", out, "apply-report-read-marks")
 
 
