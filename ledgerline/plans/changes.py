@@ -85,18 +85,20 @@ def record_logins(spark: SparkSession, location: str, out: str | None = None) ->
     return _publish(spark, result, "staff_users", out, "record-logins")
 
 
-def change_log_results(t: Tables, log: DataFrame | None = None) -> dict[str, tuple[str, ChangeResult]]:
+def change_log_results(t: Tables, log: DataFrame | None = None,
+                       stage=None) -> dict[str, tuple[str, ChangeResult]]:
     """Every target's job over the same snapshots (and ``log``, by default the
-    stored change log), keyed by target."""
+    stored change log), keyed by target. ``stage`` keeps each job's decided
+    events, which its outputs share."""
     log = t.change_events if log is None else log
     return {
-        "sale": ("sale_headers", sale_changes.apply_sale_events(t.sale_headers, log)),
-        "invoice": ("invoices", invoice_changes.apply_invoice_payments(t.invoices, log)),
-        "article": ("articles", stock_changes.apply_stock_movements(t.articles, log)),
-        "order": ("warehouse_orders",
-                  order_changes.apply_order_events(t.warehouse_orders, t.employees, log)),
+        "sale": ("sale_headers", sale_changes.apply_sale_events(t.sale_headers, log, stage=stage)),
+        "invoice": ("invoices", invoice_changes.apply_invoice_payments(t.invoices, log, stage=stage)),
+        "article": ("articles", stock_changes.apply_stock_movements(t.articles, log, stage=stage)),
+        "order": ("warehouse_orders", order_changes.apply_order_events(
+            t.warehouse_orders, t.employees, log, stage=stage)),
         "report": ("reports", report_changes.apply_report_read_marks(
-            t.reports, t.staff_users, t.employees, log)),
+            t.reports, t.staff_users, t.employees, log, stage=stage)),
         "flag": ("sale_flags", people_changes.apply_flag_reviews(t.sale_flags, log)),
         "user": ("staff_users", people_changes.record_logins(t.staff_users, log)),
     }
