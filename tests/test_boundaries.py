@@ -123,3 +123,15 @@ def test_transition_example(spark):
     r = res.summary.first()
     assert (r.status, r.accepted_events, r.rejected_events) == ("Validated", 1, 2)
     assert res.rejected.filter(F.col("seq") == 4).first().reason == "unknown sale"
+
+
+def test_money_labels_and_percent_change(spark):
+    from ledgerline.functions.expr import money_label, pct_change
+    df = spark.createDataFrame(
+        [(Decimal("1590.00"), Decimal("100.00")), (Decimal("1590.50"), Decimal("0.00")),
+         (Decimal("1234567.89"), Decimal("3.00")), (Decimal("0.05"), Decimal("0.10"))],
+        "amount decimal(12,2), previous decimal(22,2)")
+    got = df.select(money_label("amount").alias("label"),
+                    pct_change(F.col("amount").cast("decimal(22,2)"), "previous").alias("change")).collect()
+    assert [r.label for r in got] == ["1,590 DA", "1,590.5 DA", "1,234,567.89 DA", "0.05 DA"]
+    assert [r.change for r in got] == [1490.0, 0.0, 41152163.0, -50.0]
