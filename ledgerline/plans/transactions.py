@@ -172,3 +172,25 @@ SELECT s.sale_id, s.reference, s.total_amount,
 FROM sale_headers s LEFT JOIN sale_items i ON i.sale_id = s.sale_id
 GROUP BY s.sale_id, s.reference, s.total_amount
 """
+
+
+def sale_detail(spark: SparkSession, location: str) -> DataFrame:
+    """Every sale with all its line columns plus the article's type and service ([] without lines)."""
+    t = Tables(spark, location)
+    return ops.sale_detail(t.sale_headers, t.sale_items, t.articles).select(
+        "sale_id", "reference", "status", "total_amount", "items")
+
+
+SALE_DETAIL_SQL = """
+SELECT s.sale_id, s.reference, s.status, s.total_amount,
+       coalesce(list({'item_id': i.item_id, 'sale_id': i.sale_id, 'article_id': i.article_id,
+                      'product_name': i.product_name, 'product_code': i.product_code,
+                      'quantity': i.quantity, 'unit_price': i.unit_price, 'total_price': i.total_price,
+                      'created_at': i.created_at, 'article_type': a.type, 'service': a.service}
+                     ORDER BY i.item_id, i.article_id, i.product_name, i.product_code, i.quantity,
+                              i.unit_price, i.total_price, i.created_at)
+                FILTER (WHERE i.item_id IS NOT NULL), []) AS items
+FROM sale_headers s LEFT JOIN sale_items i ON i.sale_id = s.sale_id
+LEFT JOIN articles a ON a.article_id = i.article_id
+GROUP BY s.sale_id, s.reference, s.status, s.total_amount
+"""
