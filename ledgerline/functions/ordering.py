@@ -7,6 +7,11 @@ numbers its own sorted slice and adds the row count of all earlier slices,
 which comes from a table with one row per slice (bounded by the partition
 count, hence safe to broadcast). A hot key spread over many slices is
 therefore numbered by many tasks.
+
+The sorted rows are written once, together with the slice each row fell into.
+Range boundaries come from samples and partitions are merged by their size, so
+sorting the same frame a second time can cut it elsewhere; the slice sizes and
+the rows they belong to must come from the same sort.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id: slice index above bit 33, row below
 
 
@@ -23,6 +30,17 @@ def _order_list(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
+def _sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted and written, with ``_slice`` and the place ``_local`` of each row in it."""
+    row_id = F.col("_row_id")
+    return materialize(
+        df.orderBy(*_order_list(order))
+          .withColumn("_row_id", F.monotonically_increasing_id())
+          .withColumn("_slice", F.shiftright(row_id, _LOCAL_BITS))
+          .withColumn("_local", row_id.bitwiseAND((1 << _LOCAL_BITS) - 1))
+          .drop("_row_id"), "sorted")
+
+
 def global_position(df: DataFrame, order: Sequence[Column | str],
                     name: str = "position", total_name: str | None = None) -> DataFrame:
     """Add ``name`` = 1-based place of each row in ``order`` over the whole frame.
@@ -31,10 +49,7 @@ def global_position(df: DataFrame, order: Sequence[Column | str],
     numbering is then deterministic and survives task retries. With
     ``total_name`` the number of rows of the whole frame is added as well.
     """
-    ordered = (df.orderBy(*_order_list(order))
-                 .withColumn("_row_id", F.monotonically_increasing_id())
-                 .withColumn("_slice", F.shiftright("_row_id", _LOCAL_BITS))
-                 .withColumn("_local", F.col("_row_id").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    ordered = _sorted_slices(df, order)
     sizes = ordered.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     extra = [F.sum("_n").over(Window.partitionBy()).alias(total_name)] if total_name else []
@@ -42,7 +57,7 @@ def global_position(df: DataFrame, order: Sequence[Column | str],
         "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), *extra)
     return (ordered.join(F.broadcast(offsets), "_slice")
                    .withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1))
-                   .drop("_row_id", "_slice", "_local", "_offset"))
+                   .drop("_slice", "_local", "_offset"))
 
 
 def paged(df: DataFrame, order: Sequence[Column | str], page_size: int,
@@ -144,9 +159,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     if slices is not None:
         ordered = df.withColumn("_scan_v", val).withColumn("_slice", slices.cast("long"))
     else:
-        ordered = (df.withColumn("_scan_v", val)
-                     .orderBy(*[F.col(k) for k in keys], *_order_list(order))
-                     .withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), _LOCAL_BITS)))
+        ordered = _sorted_slices(df.withColumn("_scan_v", val), [*keys, *order]).drop("_local")
     upto = (Window.partitionBy("_slice", *keys).orderBy(*_order_list(order))
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ordered.withColumn("_scan_local", agg("_scan_v").over(upto))

@@ -203,7 +203,7 @@ def reference_audit(sales: DataFrame, users: DataFrame, q: str | None = None,
 
     ``expected_qty`` counts the sales carrying the reference, ``advisor`` is the
     greatest creator name among them (``—`` when none has a user). ``limit``
-    is capped at 200 when given. Mode ``variance`` keeps references with two or
+    and ``offset`` keep one page. Mode ``variance`` keeps references with two or
     more sales after paging; ``deadstock`` is always empty.
     """
     rows = sales
@@ -221,7 +221,7 @@ def reference_audit(sales: DataFrame, users: DataFrame, q: str | None = None,
     if limit is not None:
         start = max(offset, 0)
         numbered = numbered.filter((F.col("position") > start)
-                                   & (F.col("position") <= start + min(limit, 200)))
+                                   & (F.col("position") <= start + limit))
     if mode == "variance":
         numbered = numbered.filter(F.col("expected_qty") >= 2)
     elif mode == "deadstock":

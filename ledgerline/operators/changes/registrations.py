@@ -291,8 +291,8 @@ def patch_rows(name: str, table: DataFrame, patches: DataFrame) -> ChangeResult:
     Clients: a NULL field keeps its value and ``''`` overwrites. Articles
     (active only), orders and users: NULL or ``''`` keeps a text field, and
     an empty patch is refused; price, stock, total amount, item count and
-    notes apply whenever present. A user email already used by another user
-    is refused. The last patch supplying a field wins.
+    notes apply whenever present. A user email already used by another user,
+    or asked for by another user's earlier patch, is refused. The last patch supplying a field wins.
     """
     key, fields, text_empty_keeps, always = PATCHABLE[name]
     fields = [f for f in fields if f in patches.columns]
@@ -308,6 +308,11 @@ def patch_rows(name: str, table: DataFrame, patches: DataFrame) -> ChangeResult:
         p = p.join(others, F.col("email") == F.col("_mail"), "left")
         checks.append((F.col("_owner").isNotNull() & (F.col("_owner") != F.col("user_id")),
                        "email already taken"))
+        asked = (p.filter(F.col("_owner").isNull() & known & (F.col("email") != ""))
+                  .groupBy(F.col("email").alias("_asked")).agg(F.min_by("user_id", "seq").alias("_first")))
+        p = p.join(asked, F.col("email") == F.col("_asked"), "left")
+        checks.append((F.col("_first").isNotNull() & (F.col("_first") != F.col("user_id")),
+                       "email already taken"))
     reason = first_reason(*checks)
     decided = p.select("seq", *decision(reason.isNull(), reason))
     ok_seqs = decided.filter(F.col("accepted")).select("seq")

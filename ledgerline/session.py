@@ -9,6 +9,7 @@ zone) are never shifted.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -50,13 +51,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage and is always used as is.
-    Only when it is unset (a local run) is a fresh local folder created and
-    registered, so that ``checkpoint()`` works in tests.
+    Only a local run may leave it unset: a fresh local folder is then created and
+    registered. Elsewhere executors could not see each other's files, so it is an error.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ledgerline-ckpt-")
     spark.conf.set(CHECKPOINT_DIR_CONF, local)
     spark.sparkContext.setCheckpointDir(local)

@@ -48,17 +48,12 @@ def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
 
 
 def read_batches(spark: SparkSession, root: str, part: str, schema: str | None = None) -> DataFrame | None:
-    """Union of one part over all committed batches, with ``batch_id``."""
-    frames = []
-    for batch_id, attempt in committed_batches(spark, root):
-        df = spark.read.parquet(os.path.join(attempt, part))
-        frames.append(df.withColumn("batch_id", F.lit(batch_id)))
-    if not frames:
+    """One scan of a part over all committed batches, with ``batch_id``."""
+    paths = [os.path.join(attempt, part) for _, attempt in committed_batches(spark, root)]
+    if not paths:
         return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    batch = F.regexp_extract("_metadata.file_path", r"/batch-(\d+)/", 1).cast("long")
+    return spark.read.parquet(*paths).withColumn("batch_id", batch)
 
 
 def stream_reader(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):

@@ -1,9 +1,9 @@
 """The change log applied as an unbounded stream.
 
-Each micro-batch drops the changes whose ``seq`` is not above the highest
-``seq`` already applied (such a row can only be a copy of an applied change,
-since a change never arrives after a later one was applied; the progress is
-one number), applies the rest per target in ``seq`` order on
+Each micro-batch takes the changes whose ``seq`` is above the highest ``seq``
+already applied. Below it, copies of applied changes are dropped, and a change
+seen for the first time, which can no longer be applied in its order, is kept
+in the batch's ``quarantined`` part (``stream_quarantined``). It applies the rest per target in ``seq`` order on
 top of the snapshots left by the previous batch, and commits its decisions
 and the seven new snapshots exactly once. Spark's checkpoint records which
 input was consumed; a batch replayed after a stop finds its commit and does
@@ -53,10 +53,12 @@ def run_change_stream(spark: SparkSession, location: str, source: str, out: str,
         tables = _current_tables(session, location, root)
         done = committed_batches(session, root)
         fresh = batch.dropDuplicates(["seq"])
+        late = fresh.limit(0)
         if done:
-            # Every change up to the highest applied seq was applied or is a copy.
             applied_up_to = session.read.parquet(os.path.join(done[-1][1], "progress")).first()["seq"]
             if applied_up_to is not None:
+                seen = read_batches(session, root, "decisions").select("seq")
+                late = fresh.filter(F.col("seq") <= F.lit(applied_up_to)).join(seen, "seq", "left_anti")
                 fresh = fresh.filter(F.col("seq") > F.lit(applied_up_to))
         results = change_log_results(tables, log=fresh)
         decisions = all_decisions(results, fresh)
@@ -79,7 +81,8 @@ def run_change_stream(spark: SparkSession, location: str, source: str, out: str,
         if previous is not None:
             progress = progress.unionByName(previous).agg(F.max("seq").alias("seq"))
         commit_batch(session, root, batch_id,
-                     {"decisions": decisions, "logins": logins, "progress": progress}, snapshots)
+                     {"decisions": decisions, "logins": logins, "progress": progress,
+                      "quarantined": late.select(*batch.columns)}, snapshots)
 
     query = (stream.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoint"))
              .foreachBatch(sink).trigger(availableNow=True).start())
@@ -92,3 +95,9 @@ def stream_decisions(spark: SparkSession, out: str) -> DataFrame:
     if got is None:
         return spark.createDataFrame([], "seq long, target string, action string, accepted boolean")
     return got.select("seq", "target", "action", "accepted")
+
+
+def stream_quarantined(spark: SparkSession, out: str) -> DataFrame:
+    """Changes that arrived after a later change had been applied and were not applied themselves."""
+    got = read_batches(spark, os.path.join(out, "batches"), "quarantined")
+    return spark.createDataFrame([], CHANGE_EVENTS) if got is None else got.drop("batch_id")

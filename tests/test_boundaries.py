@@ -9,11 +9,12 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.operators import audit, catalog, sales, workforce
-from ledgerline.operators.changes.invoices import apply_invoice_payments
+from ledgerline.operators.changes.invoices import amend_invoices, apply_invoice_payments
+from ledgerline.operators.changes.registrations import patch_rows
 from ledgerline.operators.changes.sales import apply_sale_events
 from ledgerline.operators.changes.stock import apply_stock_movements
 from ledgerline.sources.schemas import (
-    ARTICLES, CHANGE_EVENTS, EMPLOYEES, INVOICES, SALE_FLAGS, SALE_HEADERS,
+    ARTICLES, CHANGE_EVENTS, EMPLOYEES, INVOICES, SALE_FLAGS, SALE_HEADERS, STAFF_USERS,
 )
 
 AS_OF = dt.datetime(2025, 12, 31, 23, 0, 0)
@@ -135,3 +136,28 @@ def test_money_labels_and_percent_change(spark):
                     pct_change(F.col("amount").cast("decimal(22,2)"), "previous").alias("change")).collect()
     assert [r.label for r in got] == ["1,590 DA", "1,590.5 DA", "1,234,567.89 DA", "0.05 DA"]
     assert [r.change for r in got] == [1490.0, 0.0, 41152163.0, -50.0]
+
+
+def test_a_settled_invoice_stays_paid_when_only_its_due_date_moves(spark):
+    invoices = frame(spark, INVOICES, [{"invoice_id": i, "amount": Decimal(100), "paid_amount": Decimal(10),
+                                        "status": "Pending"} for i in (1, 2, 3)])
+    day = dt.datetime(2025, 12, 1)
+    patches = spark.createDataFrame(
+        [(1, day, 1, None, "Paid", None), (2, day, 1, None, None, day.date()),
+         (3, day, 2, None, "Paid", None), (4, day, 2, Decimal(30), None, None),
+         (5, day, 3, Decimal(40), None, None), (6, day, 3, None, "Paid", None)],
+        "seq long, ts timestamp_ntz, invoice_id long, paid_amount decimal(12,2), status string, due_date date")
+    got = {r.invoice_id: (int(r.paid_amount), r.status, r.paid_date) for r in amend_invoices(invoices, patches).summary.collect()}
+    assert got == {1: (100, "Paid", None), 2: (30, "Paid", None), 3: (100, "Paid", day.date())}
+
+
+def test_one_of_two_users_asking_for_the_same_email_gets_it(spark):
+    users = frame(spark, STAFF_USERS, [{"user_id": i, "email": f"u{i}@made-up.test"} for i in (1, 2, 3)])
+    day = dt.datetime(2025, 12, 1)
+    patches = spark.createDataFrame(
+        [(5, day, 2, "new@made-up.test"), (4, day, 1, "new@made-up.test"), (6, day, 3, "u1@made-up.test")],
+        "seq long, ts timestamp_ntz, user_id long, email string")
+    res = patch_rows("staff_users", users, patches)
+    assert {r.seq: r.accepted for r in res.decisions.collect()} == {4: True, 5: False, 6: False}
+    assert {r.user_id: r.email for r in res.snapshot.collect()} == {
+        1: "new@made-up.test", 2: "u2@made-up.test", 3: "u3@made-up.test"}

@@ -30,6 +30,27 @@ def test_global_position_is_a_total_order(frame):
     assert sorted(got.position) == list(range(1, len(pdf) + 1))
 
 
+def test_every_row_is_numbered_once_over_many_slices(spark):
+    # Wide rows and small partitions: a second sort of the same frame would be cut elsewhere.
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k", "spark.sql.shuffle.partitions": "64",
+             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        n = 200_000
+        df = spark.range(0, n, 1, 12).select(
+            "id", F.xxhash64("id").alias("h"), F.sha2(F.col("id").cast("string"), 256).alias("a"),
+            F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("b"))
+        got = keyed_position(global_position(df, ["h", "id"]), ["b"], ["id"], name="place").toPandas()
+        assert sorted(got.position) == list(range(1, n + 1))
+        assert (got.sort_values("h").position.diff().dropna() == 1).all()
+        assert (got.place == got.id // 50 + 1).all()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_paged_totals(frame):
     _, df = frame
     got = paged(df, ["seq"], 20).select("position", "page", "total", "total_pages").toPandas()

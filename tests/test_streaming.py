@@ -91,3 +91,20 @@ def test_change_stream_keeps_snapshots_current(spark, sf001, tmp_path):
                                                           "articles").collect()}
     moved = changes.apply_stock_movements(spark, sf001, out=str(tmp_path / "stock")).collect()
     assert moved and all(stock[r.article_id] == r.stock for r in moved)
+
+
+def test_a_change_seen_first_after_later_ones_is_quarantined(spark, sf001, tmp_path):
+    from ledgerline.streaming.change_log import stream_quarantined
+    table = pq.read_table(os.path.join(sf001, "change_events.parquet"))
+    table = table.take(sorted(range(table.num_rows), key=lambda i: table["seq"][i].as_py())).slice(0, 400)
+    seqs = table["seq"].to_pylist()
+    late = seqs[100]
+    kept = table.filter([s != late for s in seqs])
+    src = tmp_path / "src"
+    _split(kept, src, 1)
+    out = str(tmp_path / "out")
+    streams.stream_change_log(spark, sf001, out=out, source=str(src))
+    pq.write_table(table.slice(90, 20), os.path.join(src, "part-later.parquet"))
+    got = streams.stream_change_log(spark, sf001, out=out, source=str(src)).collect()
+    assert late not in {r.seq for r in got} and {r.seq for r in got} == set(seqs) - {late}
+    assert {r.seq for r in stream_quarantined(spark, out).collect()} == {late}
