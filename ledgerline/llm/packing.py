@@ -25,27 +25,93 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.functions.ordering import keyed_scan
-from ledgerline.llm.words import Remembered, read
+from ledgerline.llm.words import read, word_numbers
 from ledgerline.session import materialize
 
 SEPARATOR = 1
 PIECE_COLUMNS = ["piece", "start", "length", "ids_crc32"]
 
 
-@functools.lru_cache(maxsize=2)
-def _ids_of_words(tokenizer: str) -> Remembered:
-    """Word (bytes) to its ids as little-endian 32-bit numbers, for a tokenizer that drops white space."""
-    encode = Tokenizer.from_str(tokenizer).encode
-    return Remembered(lambda w: np.array(encode(w.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes(), 1 << 19)
+# Kinds of bytes: white space, ASCII letters, ASCII marks other than the apostrophe, and all others.
+_KIND = np.full(256, 3, np.uint8)
+_KIND[list(b" \t\n\x0b\f\r")] = 0
+_KIND[[c for c in range(128) if chr(c).isalpha()]] = 1
+_KIND[[c for c in range(33, 127) if not chr(c).isalnum() and c != ord("'")]] = 2
 
 
-def token_bytes(text: str | None, tokenizer: str) -> bytes:
-    """The ids of a whole text and the separator, 4 bytes each.
+class WordIds(dict):
+    """Ids of words, for a tokenizer that drops white space and case and parts letters from marks.
 
-    White space parts tokens and leaves none itself, so a text's ids are those of its words in turn.
+    Texts are cut where such a tokenizer cuts them anyway, so a text's ids are
+    those of its parts in turn, and each different part is tokenized once. Parts
+    are known by 64-bit numbers; about ``size`` of them are remembered.
     """
-    ids = _ids_of_words(tokenizer)
-    return b"".join(map(ids.__getitem__, (text or "").encode("utf-8", "replace").split())) + SEPARATOR.to_bytes(4, "little")
+
+    def __init__(self, tokenizer: str, size: int = 1 << 20):
+        super().__init__()
+        self.tokenizer, self.size = Tokenizer.from_str(tokenizer), size
+        self.part = self.tokenizer.model.tokenize
+
+    def encode(self, word: bytes) -> bytes:
+        if word.isalpha() and word.isascii():  # one token to be, in the form that the merges work on
+            ids = [t.id for t in self.part(word.decode())]
+        else:
+            ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    def of(self, bodies: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text, 4 bytes each."""
+        body = b"\n".join(bodies).lower()
+        kind = np.concatenate([[0], _KIND[np.frombuffer(body, np.uint8)], [0]])
+        now, last = kind[1:], kind[:-1]
+        cut = (now != last) & ((now == 0) | (last == 0) | (now + last == 3))
+        edges = np.flatnonzero(cut)
+        inside = kind[edges + 1] > 0
+        starts, ends = edges[inside], np.append(edges, len(body))[1:][inside]
+        numbers, first, which = np.unique(word_numbers(body, starts), return_index=True, return_inverse=True)
+        if len(self) > self.size:
+            self.clear()
+        parts = []
+        for number, a, b in zip(numbers.tolist(), starts[first].tolist(), ends[first].tolist()):
+            ids = self.get(number)
+            if ids is None:
+                ids = self[number] = self.encode(body[a:b])
+            parts.append(ids)
+        sizes = np.array([len(p) // 4 for p in parts], np.int64)
+        flat, begin = np.frombuffer(b"".join(parts), "<u4"), np.cumsum(sizes) - sizes
+        count = sizes[which]
+        after = np.cumsum(count)
+        ids = flat[np.repeat(begin[which] - after + count, count) + np.arange(after[-1] if len(after) else 0)]
+        # Where each text's parts end, then where its ids end.
+        stops = np.searchsorted(starts, np.cumsum([len(b) + 1 for b in bodies]))
+        stops = np.concatenate([[0], after])[stops].tolist()
+        for a, b in zip([0, *stops], stops):
+            yield ids[a:b].tobytes()
+
+
+# One for each Python worker, which runs many tasks.
+word_ids = functools.lru_cache(maxsize=1)(WordIds)
+
+
+def token_bytes(texts: pa.Array, tokenizer: str, end: int = SEPARATOR, at_once: int = 1 << 20) -> Iterator[bytes]:
+    """Ids of each text and ``end``, 4 bytes each, worked out for about ``at_once`` bytes of text at a time."""
+    ids, held, size = word_ids(tokenizer), [], 0
+
+    def done() -> Iterator[bytes]:
+        # The names of special tokens hold marks and letters that belong together.
+        plain = ids.of([b"" if b"<|" in b else b for b in held]) if held else ()
+        for body, data in zip(held, plain):
+            if b"<|" in body:
+                data = np.array(ids.tokenizer.encode(body.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
+            yield data + end.to_bytes(4, "little")
+
+    for text in texts:
+        held.append((text.as_py() or "").encode("utf-8", "replace"))
+        size += len(held[-1])
+        if size >= at_once:
+            yield from done()
+            held, size = [], 0
+    yield from done()
 
 
 def tokenizer_text(path: str | None = None) -> str:
@@ -61,8 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, room: int = 4096, key: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, cuts = [], []
-            for row, text in enumerate(batch.column(1)):
-                data = token_bytes(text.as_py(), sent.value)
+            for row, data in enumerate(token_bytes(batch.column(1), sent.value)):
                 for piece, at in enumerate(range(0, len(data), 4 * room)):
                     part = data[at:at + 4 * room]
                     rows.append(row)

@@ -18,11 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import Remembered, read
+from ledgerline.llm.words import read, rows_per_batch, word_numbers
 from ledgerline.session import materialize
 
 SEED = 5
@@ -37,15 +36,22 @@ GAP_COST = 0.05
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\x0b\f\r")] = True
-_number = Remembered(xxhash.xxh64_intdigest)
-
 
 def words_and_places(body: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A number for each word of a text, and where the words start and end."""
-    words = body.lower().split()
     space = np.concatenate([[True], _SPACE[np.frombuffer(body, np.uint8)], [True]])
     edge = np.flatnonzero(space[1:] != space[:-1])
-    return np.fromiter(map(_number.__getitem__, words), np.uint64, len(words)), edge[::2], edge[1::2]
+    starts, ends = edge[::2], edge[1::2]
+    return word_numbers(body.lower(), starts), starts, ends
+
+
+def _over_window(values: np.ndarray, pick: np.ufunc, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``width`` values in a row."""
+    size = 1
+    while 2 * size <= width:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[:len(values) - width + size], values[width - size:]) if size < width else values
 
 
 def seeds(body: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +63,9 @@ def seeds(body: bytes) -> tuple[np.ndarray, np.ndarray]:
     for i in range(SEED):
         runs = (runs + words[i:i + len(runs)]) * _MIX
         runs ^= runs >> np.uint64(31)
-    least = np.lib.stride_tricks.sliding_window_view(runs, WINDOW).argmin(axis=1)
-    at = np.unique(least + np.arange(len(least)))
+    # A run is least in some window if it equals the largest of the least runs around it.
+    least = np.pad(_over_window(runs, np.minimum, WINDOW), WINDOW - 1)
+    at = np.flatnonzero(_over_window(least, np.maximum, WINDOW) == runs)
     return runs[at], starts[at]
 
 
@@ -108,20 +115,6 @@ def chains(points: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return out
 
 
-def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, here, there = [], [], []
-        for row, points in enumerate(batch.column(2)):
-            for chain in chains([(p["place"], p["there"]) for p in points.as_py()]):
-                rows.append(row)
-                here.append([p[0] for p in chain])
-                there.append([p[1] for p in chain])
-        at = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at),
-                                          pa.array(here, pa.list_(pa.int32())), pa.array(there, pa.list_(pa.int32()))],
-                                         ["doc", "source", "here", "there"])
-
-
 def _follow(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
     """Equal runs (start here, start there, length) from the start of both, with a few skipped words between runs."""
     runs, i, j = [], 0, 0
@@ -182,15 +175,20 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["start", "end", "source_start", "source_end", "words"]
     for batch in batches:
         rows, found = [], []
-        for row, values in enumerate(zip(*[batch.column(i) for i in range(2, 8)])):
-            here, there, own, own_from, other, other_from = (v.as_py() for v in values)
+        for row, values in enumerate(zip(*[batch.column(i) for i in range(2, 7)])):
+            points, own, own_from, other, other_from = (v.as_py() for v in values)
             x, x_start, x_end = words_and_places(own)
             y, y_start, y_end = words_and_places(other)
-            at_x, at_y = np.searchsorted(x_start, np.array(here) - own_from), np.searchsorted(y_start, np.array(there) - other_from)
-            for a, b, c, d in shared_runs(x, y, list(zip(at_x.tolist(), at_y.tolist()))):
-                rows.append(row)
-                found.append((int(x_start[a]) + own_from, int(x_end[b - 1]) + own_from,
-                              int(y_start[c]) + other_from, int(y_end[d - 1]) + other_from, b - a))
+            at = np.array([(p["place"] - own_from, p["there"] - other_from) for p in points])
+            at = zip(np.searchsorted(x_start, at[:, 0]).tolist(), np.searchsorted(y_start, at[:, 1]).tolist())
+            covered = np.zeros(len(x), bool)
+            for chain in chains(list(at)):
+                chain = [p for p in chain if not covered[p[0]]]
+                for a, b, c, d in shared_runs(x, y, chain):
+                    covered[a:b] = True
+                    rows.append(row)
+                    found.append((int(x_start[a]) + own_from, int(x_end[b - 1]) + own_from,
+                                  int(y_start[c]) + other_from, int(y_end[d - 1]) + other_from, b - a))
         at = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at),
                                           *[pa.array([f[i] for f in found], pa.int64()) for i in range(5)]],
@@ -205,19 +203,22 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                   .filter(F.col("last") > F.col("first.doc"))
                   .select("seed", F.col("first.doc").alias("source"), F.col("first.place").alias("there")))
     matches = found.join(first, "seed").filter(F.col("doc") != F.col("source"))
-    chained = materialize(matches.groupBy("doc", "source").agg(F.collect_list(F.struct("place", "there")).alias("points"))
-                                 .mapInArrow(_chain_rows, "doc long, source long, here array<int>, there array<int>"), "chains")
+    pairs = matches.groupBy("doc", "source").agg(
+        F.collect_set(F.struct("place", "there")).alias("points"),
+        *[f(c).alias(f"{c}_{n}") for c in ("place", "there") for n, f in (("first", F.min), ("last", F.max))])
     body = docs.select("doc_id", F.encode("text", "UTF-8").alias("body"))
 
-    def around(rows: DataFrame, key: str, places: str, name: str) -> DataFrame:
-        start = F.greatest(F.lit(0), F.get(places, F.lit(0)) - MARGIN)
-        size = F.get(places, F.size(places) - 1) + MARGIN - start
+    def around(rows: DataFrame, key: str, place: str, name: str) -> DataFrame:
+        start = F.greatest(F.lit(0), F.col(f"{place}_first") - MARGIN)
         return (rows.join(body, F.col(key) == F.col("doc_id"))
-                    .withColumn(name, F.substring("body", start + 1, size)).withColumn(f"{name}_from", start).drop("doc_id", "body"))
+                    .withColumn(name, F.substring("body", start + 1, F.col(f"{place}_last") + MARGIN - start))
+                    .withColumn(f"{name}_from", start).drop("doc_id", "body"))
 
-    texts = around(around(chained, "doc", "here", "own"), "source", "there", "other")
-    return texts.select("doc", "source", "here", "there", "own", "own_from", "other", "other_from").mapInArrow(
-        _aligned, "doc_id long, source_id long, start long, end long, source_start long, source_end long, words long").distinct()
+    texts = around(around(pairs, "doc", "place", "own"), "source", "there", "other")
+    aligned = texts.select("doc", "source", "points", "own", "own_from", "other", "other_from").mapInArrow(
+        _aligned, "doc_id long, source_id long, start long, end long, source_start long, source_end long, words long")
+    with rows_per_batch(docs.sparkSession, 100):
+        return materialize(aligned.distinct(), "passages")
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> str:
@@ -231,7 +232,7 @@ def cut(text: str, spans: list[tuple[int, int]]) -> str:
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with every shared passage left in one document only; documents with nothing else go."""
-    spans = materialize(shared_passages(docs), "passages").groupBy(F.col("doc_id").alias("_doc")).agg(
+    spans = shared_passages(docs).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_set(F.struct("start", "end")).alias("_spans"))
     text = docs.columns.index("text")
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\f\r"
+# A word's number is the sum of its bytes' codes, each times the power of its place in the word.
+_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+_CODES[list(SPACE_CHARS.encode())] = 0
+_POWERS = np.cumprod(np.full(1024, 0xD6E8FEB86659FD93, np.uint64))
 
 
 def read(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -22,15 +28,23 @@ def keep_rows(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame
     return named.select(*docs.columns).unionByName(docs.filter(F.col(key).isNull()))
 
 
-class Remembered(dict):
-    """``make(key)`` for each key, worked out once; forgotten when ``size`` keys are held."""
-
-    def __init__(self, make: Callable, size: int = 1 << 20):
-        super().__init__()
-        self.make, self.size = make, size
-
-    def __missing__(self, key):
-        if len(self) >= self.size:
-            self.clear()
-        value = self[key] = self.make(key)
-        return value
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand at most ``rows`` rows at a time to Python in jobs that run inside, for rows that may be large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def word_numbers(body: bytes, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each word of ``body``; words start at ``starts`` and go on to white space or the next start."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    text = np.frombuffer(body, np.uint8)[starts[0]:]
+    place = np.arange(len(text)) - np.repeat(starts - starts[0], np.diff(starts, append=len(body)))
+    numbers = np.add.reduceat(_CODES[text] * _POWERS[place & 1023], starts - starts[0])
+    return (numbers ^ numbers >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)

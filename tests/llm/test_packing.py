@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 from ledgerline.llm.packing import best_fit, pack_documents, tokenizer_text
 
 TEXTS = [None, "", "  ", "It's a Dog's life, don't <|endoftext|> you think?", "É à́ é ΣΑΣ 123 ***", "x" * 9000,
-         "the cat sat on the mat " * 3000, "one\x0btwo\x0cthree\x1cfour five"]
+         "the cat sat on the mat " * 3000, "end.'s dogs'. (A)b-c...d é%%% %é… x2y \x7f A$$$ l'été Ünder_score",
+         "one\x0btwo\x0cthree\x1cfour five"]
 
 
 def test_pieces_hold_the_tokenizer_s_ids(spark):
