@@ -199,9 +199,11 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     """Passages of each document that an earlier one (by ``doc_id``) has too, and where it has them."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull())
     found = materialize(docs.mapInArrow(_seed_rows, "seed long, doc long, place int"), "seeds")
+    # Written, so that the join below starts from two plain shuffles and a seed of very many documents can be split.
     first = (found.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"))
                   .filter(F.col("last") > F.col("first.doc"))
                   .select("seed", F.col("first.doc").alias("source"), F.col("first.place").alias("there")))
+    first = materialize(first, "first-places")
     matches = found.join(first, "seed").filter(F.col("doc") != F.col("source"))
     pairs = matches.groupBy("doc", "source").agg(
         F.collect_set(F.struct("place", "there")).alias("points"),

@@ -25,27 +25,33 @@ from ledgerline.llm.words import read
 # Labelled documents that the word scores are learned from, at most.
 TRAINING_ROWS = 30_000
 PRIOR = 1000.0
-LEAST_Z = 4.0
-COST = 0.5
-CHANCE = 0.1
+LEAST_ODDS = 2.0
+LEAST_Z = 2.0
+# What a word without a score costs, and chance stretches for each word of a text.
+COST = 0.03
+CHANCE = 0.5
 TOXIC = 0.7
-_WORD = re.compile(r"[^\W\d_]+")
+# Words count by their first letters, so that endings and compounds share a score.
+STEM = 5
+_STEM = re.compile(rf"([^\W\d_]{{1,{STEM}}})[^\W\d_]*")
 
 
-def word_scores(texts: DataFrame) -> dict[str, float]:
-    """Log-odds of the words of ``texts`` (``text``, ``toxic`` 0 or 1) that clearly mark toxic ones."""
+def word_scores(texts: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
+    """Log-odds of the stems in ``texts`` (``text``, ``toxic`` 0 or 1) that clearly mark toxic ones, and their share of other texts."""
     words = texts.select("toxic", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter(F.col("word") != "")
-    counts = words.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    counts = words.groupBy(F.substring("word", 1, STEM).alias("word")).agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     n = counts.agg(F.sum("bad"), F.sum("good")).first()
     if not n[0] or not n[1]:
-        return {}
+        return {}, {}
     prior = F.lit(PRIOR) * (F.col("bad") + F.col("good")) / F.lit(n[0] + n[1])
     odds = lambda c, total: F.log((F.col(c) + prior) / (F.lit(total + PRIOR) - F.col(c) - prior))
     score = odds("bad", n[0]) - odds("good", n[1])
     z = score / F.sqrt(1 / (F.col("bad") + prior) + 1 / (F.col("good") + prior))
     # Common enough for a clear score, so far fewer than the sample has words.
-    marks = counts.filter(F.col("bad") >= 5).select("word", score.alias("score"), z.alias("z")).filter(F.col("z") >= LEAST_Z)
-    return {r.word: r.score for r in marks.filter(F.col("score") > COST).collect()}
+    marks = counts.filter(F.col("bad") >= 5).select(
+        "word", score.alias("score"), z.alias("z"), ((F.col("good") + 0.5) / n[1]).alias("share"))
+    clear = marks.filter((F.col("z") >= LEAST_Z) & (F.col("score") >= LEAST_ODDS)).collect()
+    return {r.word: r.score for r in clear}, {r.word: r.share for r in clear}
 
 
 def best_stretches(scores: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
@@ -82,7 +88,7 @@ def score_texts(docs: DataFrame, scores: dict[str, float], rate: float = 1.0) ->
         for batch in batches:
             totals, passages = [], []
             for text in batch.column(1):
-                words = _WORD.findall((text.as_py() or "").lower())
+                words = _STEM.findall((text.as_py() or "").lower())
                 marks = [(i, s) for i, s in enumerate(map(scores.get, words)) if s is not None]
                 chance = math.log(max(1.0, CHANCE * len(words)))
                 clear = [(a, b, rate * s - chance) for a, b, s in best_stretches(marks) if rate * s > chance]
@@ -103,9 +109,7 @@ def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
     labels = read(spark, location, "labels").select("doc_id", F.col("toxic").cast("long")).filter(
         F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out).dropDuplicates(["doc_id"])
     share = min(1.0, TRAINING_ROWS / max(1, labels.count()))
-    scores = word_scores(docs.join(labels.sample(share, seed=11), "doc_id"))
-    # Outside toxic passages a marking word is as rare as its score says.
-    rare = {w: 1e-3 * math.exp(-s) for w, s in scores.items()}
-    rated = score_texts(docs, scores, decay(scores, rare) if scores else 1.0)
+    scores, shares = word_scores(docs.join(labels.sample(share, seed=11), "doc_id"))
+    rated = score_texts(docs, scores, decay(scores, shares) if scores else 1.0)
     return rated.select("doc_id", held_out.alias("held_out"), "score",
                         (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")
