@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import audit as ops
 from ledgerline.sources.tables import Tables
@@ -142,3 +143,43 @@ def append_suspicious_flags(spark: SparkSession, location: str, out: str | None
     attempt = publish_outputs(spark, out, {"new_flags": new_flags},
                               {"sale_flags": t.sale_flags.unionByName(new_flags)})
     return read_output(spark, attempt, "new_flags")
+
+
+def advisor_scorecard_fanout(spark: SparkSession, location: str) -> DataFrame:
+    """The scorecard with every sale counted once per flag and every flag once per sale."""
+    t = Tables(spark, location)
+    return ops.advisor_scorecard(t.staff_users, t.sale_headers, t.sale_flags, fanout=True)
+
+
+INFLATED_SCORECARD_SQL = """
+WITH s AS (SELECT created_by, count(*) AS n, sum(total_amount) AS rev, avg(total_amount) AS av FROM sale_headers GROUP BY 1),
+     f AS (SELECT advisor_id, count(*) AS n, count(*) FILTER (WHERE status = 'OPEN') AS alerts FROM sale_flags GROUP BY 1),
+     r AS (SELECT u.user_id AS id, u.first_name || ' ' || u.last_name AS name, u.email, u.phone,
+                  coalesce(s.n, 0) * greatest(coalesce(f.n, 0), 1) AS sales,
+                  CAST(coalesce(s.rev, 0) * greatest(coalesce(f.n, 0), 1) AS DECIMAL(22,2)) AS revenue,
+                  coalesce(s.av, 0)::DOUBLE AS avg_sale, coalesce(f.alerts, 0) * greatest(coalesce(s.n, 0), 1) AS alerts
+           FROM staff_users u LEFT JOIN s ON s.created_by = u.user_id LEFT JOIN f ON f.advisor_id = u.user_id
+           WHERE u.role = 'Advisor')
+SELECT *, row_number() OVER (ORDER BY revenue DESC, id) AS position FROM r
+"""
+
+
+def reference_audit_variance(spark: SparkSession, location: str) -> DataFrame:
+    """Stock-audit listing of the sales that mention "ra", in pages of 50, with what each audit mode shows."""
+    t = Tables(spark, location)
+    listing = ops.reference_audit(t.sale_headers, t.staff_users, q=" Ra ")
+    return (listing.withColumn("total_revenue", F.coalesce("total_revenue", F.lit(0)).cast("decimal(22,2)"))
+                   .withColumn("page", F.ceil(F.col("position") / 50).cast("long"))
+                   .withColumn("in_variance", F.col("expected_qty") >= 2)
+                   .withColumn("in_deadstock", F.lit(False)))
+
+
+SEARCHED_REFERENCE_AUDIT_SQL = """
+WITH r AS (
+  SELECT s.reference, count(*) AS expected_qty, CAST(coalesce(sum(s.total_amount), 0) AS DECIMAL(22,2)) AS total_revenue,
+         max(s.created_at) AS time, coalesce(max(u.first_name || ' ' || u.last_name), '—') AS advisor
+  FROM sale_headers s LEFT JOIN staff_users u ON u.user_id = s.created_by
+  WHERE contains(lower(s.reference), 'ra') OR contains(lower(s.client_name), 'ra') GROUP BY s.reference),
+p AS (SELECT *, row_number() OVER (ORDER BY time DESC NULLS LAST, reference) AS position FROM r)
+SELECT *, CAST(ceil(position / 50.0) AS BIGINT) AS page, expected_qty >= 2 AS in_variance, false AS in_deadstock FROM p
+"""
