@@ -39,7 +39,7 @@ def duplicate_keys(df: DataFrame, key: str, rule: str = "key_unique") -> DataFra
 def orphans(df: DataFrame, key: str, column: str, parent: DataFrame, parent_key: str,
             rule: str) -> DataFrame:
     """Rows whose non-NULL ``column`` matches no ``parent_key`` of ``parent``."""
-    refs = parent.select(F.col(parent_key).alias(column)).distinct()
+    refs = parent.select(F.col(parent_key).alias(column))
     return (df.filter(F.col(column).isNotNull()).join(refs, column, "left_anti")
               .select(F.col(key).cast(_TEXT).alias("key"), F.lit(rule).alias("rule"),
                       F.col(column).cast(_TEXT).alias("detail")))
@@ -82,6 +82,10 @@ DOMAINS = {
     ("warehouse_orders", "status"): ("Pending Approval", "In Transit", "Arrived", "Completed",
                                      "Rejected"),
     ("reports", "priority"): ("Normal", "Urgent", "High", "Low"),
+    ("change_events", "target"): ("sale", "invoice", "article", "order", "report", "flag", "user"),
+    ("change_events", "action"): ("validate", "complete", "pay", "set", "add", "subtract", "status", "sign", "read",
+                                  "review", "login"),
+    ("change_events", "status"): ("Pending Approval", "In Transit", "Arrived", "Completed", "Rejected"),
 }
 
 # Columns declared NOT NULL in the source schema.
@@ -100,6 +104,8 @@ NOT_NULL = {
                          "status"),
     "reports": ("report_id", "author_name", "author_role", "department", "title", "summary",
                 "category", "report_date", "report_time"),
+    "sale_requests": ("seq", "ts", "endpoint", "body"),
+    "change_events": ("seq", "ts", "target", "action"),
 }
 
 # Maximum lengths of the bounded text columns of the source schema.
@@ -124,7 +130,7 @@ MAX_LENGTH = {
 KEYS = {"staff_users": "user_id", "employees": "employee_id", "articles": "article_id",
         "client_accounts": "client_id", "sale_headers": "sale_id", "sale_items": "item_id",
         "invoices": "invoice_id", "sale_flags": "flag_id", "warehouse_orders": "order_id",
-        "reports": "report_id"}
+        "reports": "report_id", "sale_requests": "seq", "change_events": "seq"}
 
 # Unique business columns besides the key.
 UNIQUE = {"staff_users": ("username", "email"), "employees": ("email",),
@@ -148,6 +154,15 @@ FOREIGN = {
     ("warehouse_orders", "requester_id"): ("employees", "employee_id"),
     ("warehouse_orders", "signed_by"): ("employees", "employee_id"),
     ("reports", "author_id"): ("employees", "employee_id"),
+    ("sale_requests", "actor_id"): ("staff_users", "user_id"),
+    ("change_events", "actor_id"): ("staff_users", "user_id"),
+    ("change_events", "sale_id"): ("sale_headers", "sale_id"),
+    ("change_events", "invoice_id"): ("invoices", "invoice_id"),
+    ("change_events", "article_id"): ("articles", "article_id"),
+    ("change_events", "order_id"): ("warehouse_orders", "order_id"),
+    ("change_events", "report_id"): ("reports", "report_id"),
+    ("change_events", "flag_id"): ("sale_flags", "flag_id"),
+    ("change_events", "user_id"): ("staff_users", "user_id"),
 }
 
 
@@ -166,8 +181,9 @@ def _row_rules(table: str) -> list[Column]:
 
 
 def check_constraints(tables: Tables) -> DataFrame:
-    """Every violation in every table: ``table_name``, ``key``, ``rule``, ``detail``.
+    """Every violation in every table: ``table_name``, ``key``, ``rule``, ``detail``, one row for each row and rule.
 
+    Rows that share a key, or have none, are reported one by one.
     Lots of orders are checked too (non-negative quantities, known article).
     """
     parts = []
@@ -177,12 +193,9 @@ def check_constraints(tables: Tables) -> DataFrame:
         if rules:
             parts.append(_explode_rules(df, F.col(key), rules).withColumn("table_name", F.lit(table)))
         for column in (key, *UNIQUE.get(table, ())):
-            dup = duplicate_keys(df, column, f"unique:{column}")
-            if column != key:
-                dup = (df.select(key, column)
-                         .join(dup.select(F.col("key").alias(column)), column)
-                         .select(F.col(key).cast(_TEXT).alias("key"), F.lit(f"unique:{column}").alias("rule"),
-                                 F.col(column).cast(_TEXT).alias("detail")))
+            repeated = duplicate_keys(df, column).select(F.col("key").alias("detail"))
+            dup = (df.select(F.col(key).cast(_TEXT).alias("key"), F.col(column).cast(_TEXT).alias("detail"))
+                     .join(repeated, "detail").select("key", F.lit(f"unique:{column}").alias("rule"), "detail"))
             parts.append(dup.withColumn("table_name", F.lit(table)))
     for (table, column), (parent, parent_key) in FOREIGN.items():
         parts.append(orphans(tables[table], KEYS[table], column, tables[parent], parent_key,
@@ -202,5 +215,4 @@ def check_constraints(tables: Tables) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return (out.groupBy("table_name", "key", "rule").agg(F.min("detail").alias("detail"))
-               .select("table_name", "key", "rule", "detail"))
+    return out.select("table_name", "key", "rule", "detail")

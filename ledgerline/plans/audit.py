@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import audit as ops
-from ledgerline.sources.tables import Tables
+from ledgerline.session import scratch_path
+from ledgerline.sources.tables import Tables, publish_outputs, read_output
 
 AS_OF = dt.datetime(2025, 12, 31, 23, 0, 0)
 AUDIT_DAYS = 30
@@ -56,10 +57,20 @@ FROM sale_flags WHERE status = 'OPEN'
 """
 
 
-def suspicious_sale_audit(spark: SparkSession, location: str) -> DataFrame:
-    """New flags of the three suspicious-sale rules over the last 30 days."""
+def suspicious_sale_audit(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """New flags of the three suspicious-sale rules over the last 30 days.
+
+    Writes them, a summary per advisor and ``sale_flags`` with the new flags
+    appended. Flag ids come from what a flag is about, so a run over the new
+    snapshot appends nothing.
+    """
     t = Tables(spark, location)
-    return ops.detect_suspicious_sales(t.sale_headers, t.sale_flags, AS_OF, AUDIT_DAYS)
+    parts = {"new_flags": ops.detect_suspicious_sales(t.sale_headers, t.sale_flags, AS_OF, AUDIT_DAYS),
+             "advisor_summary": lambda read: ops.audit_run_summary(
+                 t.staff_users, t.sale_headers, read("new_flags"), AS_OF, AUDIT_DAYS)}
+    flags = {"sale_flags": lambda read: t.sale_flags.unionByName(ops.as_flag_rows(read("new_flags")))}
+    attempt = publish_outputs(spark, out or scratch_path(spark, "suspicious-sale-audit"), parts, flags)
+    return read_output(spark, attempt, "new_flags")
 
 
 SUSPICIOUS_SALES_SQL = """
@@ -131,20 +142,6 @@ def audit_run_summary(spark: SparkSession, location: str) -> DataFrame:
     return ops.audit_run_summary(t.staff_users, t.sale_headers, new_flags, AS_OF, AUDIT_DAYS)
 
 
-def append_suspicious_flags(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Run the audit and write ``sale_flags`` with the new flags appended (ids derived from
-    their key, so a rerun over the new snapshot appends nothing)."""
-    from ledgerline.session import scratch_path
-    from ledgerline.sources.tables import publish_outputs, read_output
-    t = Tables(spark, location)
-    new_flags = ops.as_flag_rows(ops.detect_suspicious_sales(t.sale_headers, t.sale_flags, AS_OF,
-                                                             AUDIT_DAYS))
-    out = out or scratch_path(spark, "suspicious-sale-audit")
-    attempt = publish_outputs(spark, out, {"new_flags": new_flags},
-                              {"sale_flags": t.sale_flags.unionByName(new_flags)})
-    return read_output(spark, attempt, "new_flags")
-
-
 def advisor_scorecard_fanout(spark: SparkSession, location: str) -> DataFrame:
     """The scorecard with every sale counted once per flag and every flag once per sale."""
     t = Tables(spark, location)

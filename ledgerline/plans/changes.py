@@ -23,21 +23,22 @@ from ledgerline.session import materialize, scratch_path
 from ledgerline.sources.tables import Tables, publish_outputs, read_output
 
 
-def _publish(spark: SparkSession, result: ChangeResult, table: str, out: str | None,
-             job: str) -> DataFrame:
+def publish_change(spark: SparkSession, result: ChangeResult, table: str, out: str | None,
+                   job: str, report: str = "summary") -> DataFrame:
+    """Write the new snapshot of ``table``, the decisions and the summary; return the part ``report`` as written."""
     out = out or scratch_path(spark, job)
     parts = {"decisions": result.decisions,
              "rejected": lambda read: read("decisions").filter(~F.col("accepted")),
              "summary": result.summary, **result.extra}
     attempt = publish_outputs(spark, out, parts, {table: result.snapshot})
-    return read_output(spark, attempt, "summary")
+    return read_output(spark, attempt, report)
 
 
 def apply_sale_events(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Validate and complete events applied to sale headers."""
     t = Tables(spark, location)
     result = sale_changes.apply_sale_events(t.sale_headers, t.change_events, stage=materialize)
-    return _publish(spark, result, "sale_headers", out, "apply-sale-events")
+    return publish_change(spark, result, "sale_headers", out, "apply-sale-events")
 
 
 def apply_invoice_payments(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -45,14 +46,14 @@ def apply_invoice_payments(spark: SparkSession, location: str, out: str | None =
     t = Tables(spark, location)
     result = invoice_changes.apply_invoice_payments(t.invoices, t.change_events,
                                                     stage=materialize)
-    return _publish(spark, result, "invoices", out, "apply-invoice-payments")
+    return publish_change(spark, result, "invoices", out, "apply-invoice-payments")
 
 
 def apply_stock_movements(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Stock movements applied to active articles."""
     t = Tables(spark, location)
     result = stock_changes.apply_stock_movements(t.articles, t.change_events, stage=materialize)
-    return _publish(spark, result, "articles", out, "apply-stock-movements")
+    return publish_change(spark, result, "articles", out, "apply-stock-movements")
 
 
 def apply_order_events(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -60,7 +61,7 @@ def apply_order_events(spark: SparkSession, location: str, out: str | None = Non
     t = Tables(spark, location)
     result = order_changes.apply_order_events(t.warehouse_orders, t.employees, t.change_events,
                                                stage=materialize)
-    return _publish(spark, result, "warehouse_orders", out, "apply-order-events")
+    return publish_change(spark, result, "warehouse_orders", out, "apply-order-events")
 
 
 def apply_report_read_marks(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -68,21 +69,21 @@ def apply_report_read_marks(spark: SparkSession, location: str, out: str | None
     t = Tables(spark, location)
     result = report_changes.apply_report_read_marks(t.reports, t.staff_users, t.employees,
                                                     t.change_events, stage=materialize)
-    return _publish(spark, result, "reports", out, "apply-report-read-marks")
+    return publish_change(spark, result, "reports", out, "apply-report-read-marks")
 
 
 def apply_flag_reviews(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Flag reviews applied to audit flags."""
     t = Tables(spark, location)
     result = people_changes.apply_flag_reviews(t.sale_flags, t.change_events)
-    return _publish(spark, result, "sale_flags", out, "apply-flag-reviews")
+    return publish_change(spark, result, "sale_flags", out, "apply-flag-reviews")
 
 
 def record_logins(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Last login times of Active users from the login events."""
     t = Tables(spark, location)
     result = people_changes.record_logins(t.staff_users, t.change_events)
-    return _publish(spark, result, "staff_users", out, "record-logins")
+    return publish_change(spark, result, "staff_users", out, "record-logins")
 
 
 def change_log_results(t: Tables, log: DataFrame | None = None,

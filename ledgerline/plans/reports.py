@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import reports as ops
 from ledgerline.plans.workforce import USER_EMPLOYEE_SQL
-from ledgerline.sources.tables import Tables
+from ledgerline.session import scratch_path
+from ledgerline.sources.tables import Tables, publish_outputs
 
 
 def _summary(spark: SparkSession, location: str):
@@ -37,10 +38,18 @@ pairs AS (SELECT vs.user_id, r.* FROM vs JOIN reports r
 """
 
 
-def visible_reports(spark: SparkSession, location: str) -> DataFrame:
-    """Every (user, report) pair visible under the listing policy."""
-    reports, scoped = _listing(spark, location)
-    return ops.visible_reports(reports, scoped)
+def visible_reports(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Every (user, report) pair visible under the listing policy.
+
+    Viewers who are refused because they have no employee record are written
+    as ``refused_viewers``.
+    """
+    t = Tables(spark, location)
+    viewers = ops.viewers(t.staff_users, t.employees)
+    scoped = ops.list_scope(viewers)
+    publish_outputs(spark, out or scratch_path(spark, "visible-reports"),
+                    {"refused_viewers": ops.refused_viewers(viewers, scoped)})
+    return ops.visible_reports(t.reports, scoped)
 
 
 VISIBLE_REPORTS_SQL = LIST_PAIRS_SQL + "SELECT user_id, report_id FROM pairs"

@@ -152,7 +152,7 @@ def publish_outputs(spark: SparkSession, out: str, parts: dict[str, DataFrame],
     written is the attempt recorded in ``out/_committed``. A rerun after a
     stop finds the recorded attempt and writes nothing again, so a change is
     never applied twice; an unfinished attempt is simply ignored. ``tables``
-    are written as snapshots (facts partitioned by month). A part may also be
+    are written as snapshots (facts partitioned by month). A part or table may also be
     a function that builds it from parts written before it (given a reader),
     so that a derived part does not recompute its source.
     """
@@ -166,6 +166,8 @@ def publish_outputs(spark: SparkSession, out: str, parts: dict[str, DataFrame],
             df = df(lambda part: read_output(spark, attempt, part))
         df.write.mode("errorifexists").parquet(os.path.join(attempt, name))
     for name, df in (tables or {}).items():
+        if callable(df):
+            df = df(lambda part: read_output(spark, attempt, part))
         write_table(df, os.path.join(attempt, "snapshot"), name)
     spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode(
         "errorifexists").json(os.path.join(out, "_committed"))

@@ -30,12 +30,15 @@ def test_matches_sql(spark, sf001, duck, job, sql):
 def test_audit_is_idempotent(spark, sf001, tmp_path):
     from ledgerline.operators import audit as ops
     from ledgerline.sources.tables import load_snapshot
-    added = audit.append_suspicious_flags(spark, sf001, out=str(tmp_path / "run1"))
+    added = audit.suspicious_sale_audit(spark, sf001, out=str(tmp_path / "run1"))
     assert added.count() > 0
     import glob
     snap = glob.glob(str(tmp_path / "run1" / "attempt-*" / "snapshot"))[0]
     flags = load_snapshot(spark, snap, "sale_flags")
     from ledgerline.sources.tables import Tables
+    assert flags.count() == Tables(spark, sf001).sale_flags.count() + added.count()
+    assert flags.select("flag_id").distinct().count() == flags.count()
+    assert audit.suspicious_sale_audit(spark, sf001, out=str(tmp_path / "run1")).inputFiles() == added.inputFiles()
     again = ops.detect_suspicious_sales(Tables(spark, sf001).sale_headers, flags, audit.AS_OF,
                                         audit.AUDIT_DAYS)
     assert again.count() == 0

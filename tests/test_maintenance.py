@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import quality
 from ledgerline.plans import maintenance as plans
-from ledgerline.sources.tables import SchemaMismatch, load_table, write_table
-from conftest import assert_same
+from ledgerline.sources.tables import SchemaMismatch, Tables, load_table, write_table
+from conftest import assert_same, data_dir
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -27,9 +28,17 @@ def test_schema_mismatch_fails(spark, sf001, tmp_path):
         load_table(spark, str(tmp_path), "articles")
 
 
-def test_check_constraints_reports_line_rules(spark, sf001):
-    found = plans.check_constraints(spark, sf001)
-    lines = found.filter(F.col("table_name") == "sale_items").select("key", "rule").collect()
-    rules = {r.rule for r in lines}
-    assert "check:quantity_positive" in rules or "foreign:sale_id" in rules
-    assert found.select("table_name", "key", "rule").distinct().count() == found.count()
+def test_check_constraints_reports_every_row(spark):
+    """Repeated rows and keys count one by one, in the logs too."""
+    location = data_dir("odd")
+    t = Tables(spark, location)
+    found = {(r.table_name, r.rule): r["count"] for r in plans.check_constraints(spark, location)
+             .groupBy("table_name", "rule").count().collect()}
+    for table, key in quality.KEYS.items():
+        repeated = t[table].filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1")
+        assert found.get((table, f"unique:{key}"), 0) == (repeated.agg(F.sum("count")).first()[0] or 0)
+        assert found.get((table, f"not_null:{key}"), 0) == t[table].filter(F.col(key).isNull()).count()
+    bad = t.sale_items.filter("quantity <= 0").count()
+    assert found.get(("sale_items", "check:quantity_positive"), 0) == bad
+    lost = t.change_events.filter("status = 'Lost'").count()
+    assert found.get(("change_events", "domain:status"), 0) == lost
