@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import read
+from ledgerline.session import materialize
 
 # Labelled documents that the word scores are learned from, at most.
 TRAINING_ROWS = 30_000
@@ -40,6 +41,7 @@ def word_scores(texts: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
     """Log-odds of the stems in ``texts`` (``text``, ``toxic`` 0 or 1) that clearly mark toxic ones, and their share of other texts."""
     words = texts.select("toxic", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter(F.col("word") != "")
     counts = words.groupBy(F.substring("word", 1, STEM).alias("word")).agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    counts = materialize(counts, "stems")
     n = counts.agg(F.sum("bad"), F.sum("good")).first()
     if not n[0] or not n[1]:
         return {}, {}
@@ -109,7 +111,9 @@ def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
     labels = read(spark, location, "labels").select("doc_id", F.col("toxic").cast("long")).filter(
         F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out).dropDuplicates(["doc_id"])
     share = min(1.0, TRAINING_ROWS / max(1, labels.count()))
-    scores, shares = word_scores(docs.join(labels.sample(share, seed=11), "doc_id"))
+    # So few rows that they go to the documents; the texts stay where they are.
+    sample = F.broadcast(labels.sample(share, seed=11).limit(TRAINING_ROWS))
+    scores, shares = word_scores(docs.join(sample, "doc_id"))
     rated = score_texts(docs, scores, decay(scores, shares) if scores else 1.0)
     return rated.select("doc_id", held_out.alias("held_out"), "score",
                         (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")
