@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from ledgerline.functions.expr import count_where, money_label, search_any
 from ledgerline.functions.ordering import global_position
+from ledgerline.session import materialize
 
 # Stock thresholds: at most CRITICAL units is Critical, at most LOW units is Low.
 CRITICAL_STOCK, LOW_STOCK = 5, 20
@@ -141,3 +142,25 @@ def sold_product_codes(items: DataFrame) -> DataFrame:
     """Distinct non-NULL product codes of the sale lines, as ``key``."""
     return (items.filter(F.col("product_code").isNotNull())
                  .select(F.col("product_code").alias("key")).distinct())
+
+
+def articles_bought_together(items: DataFrame) -> DataFrame:
+    """Every two articles found on one sale, and how much more often than by chance (``lift``).
+
+    A sale counts once for each article, however many lines it has. Lines without
+    a sale or an article are left out.
+    """
+    baskets = materialize(items.select("sale_id", "article_id").dropna().distinct(), "baskets")
+    single = baskets.groupBy("article_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = baskets.agg(F.count_distinct("sale_id").alias("_all"))
+    one = baskets.select("sale_id", F.col("article_id").alias("article_a"))
+    two = baskets.select("sale_id", F.col("article_id").alias("article_b"))
+    both = (one.join(two, "sale_id").filter(F.col("article_a") < F.col("article_b"))
+               .groupBy("article_a", "article_b").agg(F.count(F.lit(1)).alias("baskets_both")))
+    counted = (both.join(single.toDF("article_a", "baskets_a"), "article_a")
+                   .join(single.toDF("article_b", "baskets_b"), "article_b").crossJoin(F.broadcast(total)))
+    share = lambda n: F.col("baskets_both") / F.col(n)
+    return counted.select(
+        "article_a", "article_b", "baskets_both", "baskets_a", "baskets_b",
+        share("baskets_a").alias("confidence_ab"), share("baskets_b").alias("confidence_ba"),
+        (F.col("baskets_both").cast("double") * F.col("_all") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"))

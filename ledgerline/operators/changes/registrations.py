@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 from ledgerline.functions.ordering import global_position, keyed_position
 from ledgerline.operators.changes.common import ChangeResult, decision, first_reason
 from ledgerline.operators.procurement import WAREHOUSE_TYPES
+from ledgerline.operators.quality import NOT_NULL
 from ledgerline.operators.workforce import user_employee
 from ledgerline.sources.schemas import MONEY
 
@@ -237,7 +238,8 @@ def _merge_patches(table: DataFrame, key: str, patches: DataFrame, fields: list[
     """Last supplied value per field (``seq`` order) joined to the rows it patches.
 
     A text field is supplied when non-NULL (and, with ``text_empty_keeps``, not
-    empty); a field in ``always`` is supplied whenever it is non-NULL. Returns
+    empty); a field in ``always`` is supplied whenever it is non-NULL. A field
+    named in the patch's list ``clear`` is supplied as NULL. Returns
     (rows with ``_new_<field>`` columns, per-patch view with ``_known`` and
     ``_empty``).
     """
@@ -245,18 +247,21 @@ def _merge_patches(table: DataFrame, key: str, patches: DataFrame, fields: list[
     known = table.select(F.col(key).alias("_key"), F.lit(True).alias("_known"))
     p = p.join(known, F.col(key) == F.col("_key"), "left").drop("_key")
 
+    def cleared(f):
+        return F.coalesce(F.array_contains("clear", f), F.lit(False)) if "clear" in patches.columns else F.lit(False)
+
     def supplied(f):
         c = F.col(f)
         if f in always or not text_empty_keeps or not isinstance(table.schema[f].dataType, StringType):
-            return c.isNotNull()
-        return c.isNotNull() & (c != "")
+            return c.isNotNull() | cleared(f)
+        return (c.isNotNull() & (c != "")) | cleared(f)
 
     empty = ~F.lit(False)
     for f in fields:
         empty = empty & ~supplied(f)
     p = p.withColumn("_empty", empty)
     good = p.filter(F.coalesce(F.col("_known"), F.lit(False)) & ~F.col("_empty"))
-    aggs = [F.max_by(F.col(f), F.when(supplied(f), F.col("seq"))).alias(f"_new_{f}") for f in fields]
+    aggs = [F.max_by(F.when(~cleared(f), F.col(f)), F.when(supplied(f), F.col("seq"))).alias(f"_new_{f}") for f in fields]
     aggs += [F.max(F.when(supplied(f), F.lit(True))).alias(f"_has_{f}") for f in fields]
     merged = good.groupBy(key).agg(F.max_by("ts", "seq").alias("_ts"), *aggs)
     return table.join(merged, key), p
@@ -293,12 +298,20 @@ def patch_rows(name: str, table: DataFrame, patches: DataFrame) -> ChangeResult:
     an empty patch is refused; price, stock, total amount, item count and
     notes apply whenever present. A user email already used by another user,
     or asked for by another user's earlier patch, is refused. The last patch supplying a field wins.
+
+    ``clear``, a list of field names, empties fields (an article whose stock is
+    no longer tracked); a patch that clears a required field is refused.
     """
     key, fields, text_empty_keeps, always = PATCHABLE[name]
+    if "clear" in patches.columns:  # it may name fields that no patch gives a value
+        patches = patches.withColumns({f: F.lit(None).cast(table.schema[f].dataType) for f in fields if f not in patches.columns})
     fields = [f for f in fields if f in patches.columns]
     rows, p = _merge_patches(table, key, patches, fields, text_empty_keeps, always)
     known = F.coalesce(F.col("_known"), F.lit(False))
     checks = [(~known, "unknown row"), (F.col("_empty") & F.lit(text_empty_keeps), "empty patch")]
+    if "clear" in patches.columns:
+        required = F.array(*[F.lit(c) for c in NOT_NULL[name]])
+        checks.append((F.coalesce(F.arrays_overlap("clear", required), F.lit(False)), "required field cleared"))
     if name == "articles":
         active = table.select(F.col("article_id").alias("_a"), F.col("is_active").alias("_active"))
         p = p.join(active, F.col("article_id") == F.col("_a"), "left")

@@ -150,7 +150,8 @@ def sold_products_by_day(sold: DataFrame) -> DataFrame:
         F.col("status").alias("status"),
         F.transform(F.filter("items", lambda x: x["name"].isNotNull()), lambda x: F.struct(
             x["name"].alias("name"), F.coalesce(x["code"], F.lit("N/A")).alias("code"),
-            x["qty"].alias("qty"), x["tag"].alias("tag"))).alias("items"))
+            x["qty"].alias("qty"), money_label(x["price"]).alias("price"), money_label(x["total"]).alias("total"),
+            x["tag"].alias("tag"))).alias("items"))
     days = (sold.groupBy("sale_date")
                 .agg(F.count(F.lit(1)).alias("count"), sum0("total_amount").alias("_amount"),
                      F.sort_array(F.collect_list(sale), asc=False).alias("_sales")))

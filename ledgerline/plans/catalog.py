@@ -127,3 +127,20 @@ WITH k AS (SELECT DISTINCT product_code AS key FROM sale_items WHERE product_cod
 SELECT k.key, a.article_id IS NOT NULL AS found, a.name, a.price, a.stock
 FROM k LEFT JOIN articles a ON a.article_id = k.key AND a.is_active
 """
+
+
+def articles_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    """How often every two articles are sold together, as a basis for recommendations."""
+    return ops.articles_bought_together(Tables(spark, location).sale_items)
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT sale_id, article_id FROM sale_items WHERE sale_id IS NOT NULL AND article_id IS NOT NULL),
+s AS (SELECT article_id, count(*) AS n FROM b GROUP BY article_id),
+p AS (SELECT x.article_id AS article_a, y.article_id AS article_b, count(*) AS baskets_both
+      FROM b x JOIN b y ON y.sale_id = x.sale_id AND x.article_id < y.article_id GROUP BY ALL)
+SELECT article_a, article_b, baskets_both, a.n AS baskets_a, c.n AS baskets_b,
+       baskets_both / a.n AS confidence_ab, baskets_both / c.n AS confidence_ba,
+       CAST(baskets_both AS DOUBLE) * (SELECT count(DISTINCT sale_id) FROM b) / (CAST(a.n AS DOUBLE) * c.n) AS lift
+FROM p JOIN s a ON a.article_id = article_a JOIN s c ON c.article_id = article_b
+"""

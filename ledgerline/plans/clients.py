@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import clients as client_ops
 from ledgerline.operators import invoices as invoice_ops
+from ledgerline.operators.changes import billing, merging
 from ledgerline.plans.sqltext import page_columns_sql
-from ledgerline.sources.tables import Tables
+from ledgerline.session import scratch_path
+from ledgerline.sources.tables import Tables, publish_outputs, read_output
 
 # The standard client-match terms; terms shorter than two characters are skipped.
 MATCH_TERMS = ["ka", "MI", "Selva", "0991", "é", "x"]
@@ -154,3 +156,48 @@ SELECT i.invoice_id, i.invoice_number, i.amount, i.status, u.first_name || ' ' |
 FROM invoices i LEFT JOIN staff_users u ON u.user_id = i.created_by
 LEFT JOIN sale_headers s ON s.sale_id = i.sale_id LEFT JOIN l ON l.sale_id = i.sale_id
 """
+
+
+def issue_invoices(spark: SparkSession, location: str, out: str | None = None,
+                   as_of: dt.datetime = dt.datetime(2025, 12, 31, 23)) -> DataFrame:
+    """Invoices issued for sold sales that had none; writes the invoice table with them."""
+    t = Tables(spark, location)
+    result = billing.issue_invoices(t.sale_headers, t.invoices, as_of)
+    attempt = publish_outputs(spark, out or scratch_path(spark, "issue-invoices"),
+                              {k: result[k] for k in ("issued", "unpriced")}, {"invoices": result["invoices"]})
+    return read_output(spark, attempt, "issued").select(
+        "sale_id", "invoice_number", "sale_reference", "client_id", "client_name", "client_phone", "client_type",
+        "amount", "paid_amount", "status", "issue_date")
+
+
+ISSUED_INVOICES_SQL = r"""
+WITH last AS (SELECT coalesce(max(CAST(substr(invoice_number, 10) AS BIGINT)), 0) AS n FROM invoices
+              WHERE regexp_full_match(invoice_number, 'INV-2025-[0-9]+')),
+s AS (SELECT *, CAST((SELECT n FROM last) + row_number() OVER (ORDER BY sale_id) AS VARCHAR) AS n FROM sale_headers h
+      WHERE status IN ('Validated', 'Completed') AND total_amount IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM invoices i WHERE i.sale_id = h.sale_id)
+        AND NOT EXISTS (SELECT 1 FROM invoices i WHERE i.sale_id IS NULL AND i.sale_reference = h.reference))
+SELECT sale_id, 'INV-2025-' || CASE WHEN length(n) < 4 THEN lpad(n, 4, '0') ELSE n END AS invoice_number,
+       reference AS sale_reference, client_id, client_name, client_phone, client_type, total_amount AS amount,
+       CAST(0 AS DECIMAL(12,2)) AS paid_amount, 'Pending' AS status, DATE '2025-12-31' AS issue_date
+FROM s
+"""
+
+
+def merge_duplicate_clients(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Clients merged into another with the same phone, and what moved with them; writes the three tables."""
+    t = Tables(spark, location)
+    result = merging.merge_duplicate_clients(t.client_accounts, t.sale_headers, t.invoices)
+    attempt = publish_outputs(spark, out or scratch_path(spark, "merge-clients"), {"merged": result["merged"]},
+                              {k: result[k] for k in ("client_accounts", "sale_headers", "invoices")})
+    return read_output(spark, attempt, "merged")
+
+
+MERGED_CLIENTS_SQL = """
+WITH k AS (SELECT client_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM client_accounts),
+m AS (SELECT client_id, min(client_id) OVER (PARTITION BY digits) AS kept_client_id FROM k WHERE digits <> '')
+SELECT client_id, kept_client_id,
+       (SELECT count(*) FROM sale_headers s WHERE s.client_id = m.client_id) AS sales_moved,
+       (SELECT count(*) FROM invoices i WHERE i.client_id = m.client_id) AS invoices_moved
+FROM m WHERE client_id <> kept_client_id
+"""

@@ -25,9 +25,9 @@ from ledgerline.sources.tables import (
 def load_snapshots(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Read every table with its declared schema and write typed snapshots.
 
-    A table whose stored columns differ from the declared ones fails the job.
-    Facts are partitioned by month. Returns rows read per table; each count
-    is taken from the written snapshot, so it also proves rows written.
+    A table whose stored columns differ from the declared ones fails the job,
+    as does a snapshot that lacks rows. Facts are partitioned by month. Returns
+    the rows of each table.
     """
     out = out or scratch_path(spark, "snapshots")
     counts = []
@@ -35,6 +35,8 @@ def load_snapshots(spark: SparkSession, location: str, out: str | None = None) -
         df = load_table(spark, location, name)
         write_table(df, out, name)
         written = spark.read.parquet(table_path(out, name)).count()
+        if written != (found := df.count()):
+            raise RuntimeError(f"{name}: {found} rows read, {written} written")
         counts.append((name, written))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
@@ -87,6 +89,11 @@ def check_constraints(spark: SparkSession, location: str) -> DataFrame:
     return quality.check_constraints(Tables(spark, location))
 
 
+def check_constraints_by_rule(spark: SparkSession, location: str) -> DataFrame:
+    """Number of violations per table and rule, for a data-quality dashboard."""
+    return check_constraints(spark, location).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+
+
 def delete_guarded(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Decide every client, order and article delete under the guards; write the snapshots."""
     t = Tables(spark, location)

@@ -8,11 +8,12 @@ cast or NULL-filled column would corrupt every report built on it.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.sources.schemas import MONTH_PARTITIONED, TABLES
 
@@ -112,16 +113,29 @@ def write_table(df: DataFrame, location: str, name: str, mode: str = "errorifexi
     month = month_column(name)
     writer = df
     if month is not None:
-        writer = df.withColumn("month", month)
+        # A month's rows go to few tasks, so that not every task writes a file for every month; large months are split.
+        writer = df.withColumn("month", month).hint("rebalance", "month")
         writer.write.mode(mode).partitionBy("month").parquet(path)
     else:
         writer.write.mode(mode).parquet(path)
     return path
 
 
-def load_snapshot(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a snapshot written by ``write_table`` back with the declared columns."""
-    df = spark.read.schema(TABLES[name]).parquet(table_path(location, name))
+def load_snapshot(spark: SparkSession, location: str, name: str,
+                  start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Read a snapshot written by ``write_table`` back with the declared columns.
+
+    With ``start`` or ``end`` (both included) only a fact's rows of these dates
+    are given, and only the folders of their months are read.
+    """
+    stored = TABLES[name].fields + ([StructField("month", StringType())] if name in MONTH_PARTITIONED else [])
+    df = spark.read.schema(StructType(stored)).parquet(table_path(location, name))
+    if start or end:
+        day = F.col(MONTH_PARTITIONED[name]).cast("date")
+        if start:
+            df = df.filter((F.col("month") >= f"{start:%Y-%m}") & (day >= F.lit(start)))
+        if end:
+            df = df.filter((F.col("month") <= f"{end:%Y-%m}") & (day <= F.lit(end)))
     return df.select(*[F.col(f.name) for f in TABLES[name].fields])
 
 

@@ -14,7 +14,9 @@ def plan_text(capsys):
     return explain
 
 
-def test_month_filter_is_pushed_to_the_scan(spark, sf001, plan_text):
+def test_month_filter_is_pushed_to_the_scan(spark, sf001, plan_text, monkeypatch):
+    # The sorted rows are written before they are numbered; unwritten, the whole plan can be seen.
+    monkeypatch.setattr("ledgerline.functions.ordering.materialize", lambda df, name: df)
     plan = plan_text(sales.sales_by_period(spark, sf001))
     assert "PushedFilters: [IsNotNull(sale_date), GreaterThanOrEqual(sale_date,2025-12-01)" in plan
     assert "LessThan(sale_date,2026-01-01)" in plan
