@@ -8,6 +8,14 @@ chained in the order of both, with a cost for gaps, and the texts around each
 chain are aligned word by word. A passage counts when it has at least
 ``MIN_WORDS`` words and the runs of five words on both sides agree to 0.8.
 
+The seeds of a passage may each stand first in some other document that has no
+more than a line of it. So every run of ``MIN_WORDS`` words that may be shared
+and is not yet known to be is then matched, as a whole, with the first document
+that has it. These two share a passage for certain, so no equal run is missed
+and phrases or lines that are merely common cost nothing. A passage with changed
+words is missed if each of its seeds stands first elsewhere and no ``MIN_WORDS``
+of its words in a row are equal.
+
 Places are byte offsets into the UTF-8 text. Case is ignored. Rows with the
 same ``doc_id`` are one document; rows without one are left as they are.
 """
@@ -15,6 +23,7 @@ same ``doc_id`` are one document; rows without one are left as they are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,15 +63,21 @@ def _over_window(values: np.ndarray, pick: np.ufunc, width: int) -> np.ndarray:
     return pick(values[:len(values) - width + size], values[width - size:]) if size < width else values
 
 
+def _seed_runs(words: np.ndarray) -> np.ndarray:
+    """A number for every run of ``SEED`` words."""
+    runs = np.zeros(len(words) - SEED + 1, np.uint64)
+    for i in range(SEED):
+        runs = (runs + words[i:i + len(runs)]) * _MIX
+        runs ^= runs >> np.uint64(31)
+    return runs
+
+
 def seeds(body: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Number and place of the least run of words in every window of runs."""
     words, starts, _ = words_and_places(body)
     if len(words) < MIN_WORDS:
         return words[:0], starts[:0]
-    runs = np.zeros(len(words) - SEED + 1, np.uint64)
-    for i in range(SEED):
-        runs = (runs + words[i:i + len(runs)]) * _MIX
-        runs ^= runs >> np.uint64(31)
+    runs = _seed_runs(words)
     # A run is least in some window if it equals the largest of the least runs around it.
     least = np.pad(_over_window(runs, np.minimum, WINDOW), WINDOW - 1)
     at = np.flatnonzero(_over_window(least, np.maximum, WINDOW) == runs)
@@ -78,6 +93,40 @@ def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.concatenate([f[1] for f in found]).astype(np.int32))], ["seed", "doc", "place"])
 
 
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A number for each pair of numbers, in which their order counts."""
+    both = (left * _MIX ^ left >> np.uint64(29)) + right
+    both = (both ^ both >> np.uint64(32)) * _MIX
+    return both ^ both >> np.uint64(31)
+
+
+def open_runs(body: bytes, shared: np.ndarray, known: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Number and place of the runs of ``MIN_WORDS`` words that other texts may have.
+
+    All seeds in such a run are ``shared`` with some text. Runs inside the byte
+    ranges ``known``, which an earlier text has word for word, are left out.
+    """
+    words, starts, ends = words_and_places(body)
+    if len(words) < MIN_WORDS:
+        return words[:0], starts[:0]
+    held = np.isin(_over_window(_seed_runs(words), np.minimum, WINDOW), shared)
+    maybe = _over_window(held, np.logical_and, MIN_WORDS - SEED - WINDOW + 2)
+    for start, end in known:
+        first, stop = np.searchsorted(starts, start), np.searchsorted(ends, end, "right")
+        maybe[first:max(first, stop - MIN_WORDS + 1)] = False
+    at = np.flatnonzero(maybe)
+    return (_over_window(words, _joined, MIN_WORDS)[at] if len(at) else words[:0]), starts[at]
+
+
+def _open_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc, body, shared, known in zip(*batch.columns):
+            runs, places = open_runs(body.as_py() or b"", shared.values.to_numpy().view(np.uint64),
+                                     [(k["start"], k["end"]) for k in known.as_py() or []])
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array([doc.as_py()] * len(runs), pa.int64()),
+                                              pa.array(places.astype(np.int32))], ["seed", "doc", "place"])
+
+
 def chains(points: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Split matches (place here, place there) into chains that rise on both sides.
 
@@ -143,8 +192,8 @@ def _follow(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
             return runs
 
 
-def shared_runs(x: np.ndarray, y: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Passages (start, end here, start, end there) around the chained words ``pairs``."""
+def equal_runs(x: np.ndarray, y: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Equal runs (start here, start there, length) around the chained words ``pairs``."""
     runs: list[tuple[int, int, int]] = []
     for i, j in pairs:
         if runs and (i < runs[-1][0] + runs[-1][2] or j < runs[-1][1] + runs[-1][2]):
@@ -157,6 +206,11 @@ def shared_runs(x: np.ndarray, y: np.ndarray, pairs: list[tuple[int, int]]) -> l
                 a, b, size = runs.pop()
                 n += size
             runs.append((a, b, n))
+    return runs
+
+
+def shared_runs(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Passages (start, end here, start, end there) that the equal ``runs`` make up."""
     out, first, shared = [], None, 0
     for i, j, n in runs:
         own = max(0, n - SEED + 1)
@@ -171,10 +225,11 @@ def shared_runs(x: np.ndarray, y: np.ndarray, pairs: list[tuple[int, int]]) -> l
     return [p for p in out if min(p[1] - p[0], p[3] - p[2]) >= MIN_WORDS]
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _aligned(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+    """Passages around the points of each row; ``whole`` if a run of ``MIN_WORDS`` equal words starts at each point."""
     names = ["start", "end", "source_start", "source_end", "words"]
     for batch in batches:
-        rows, found = [], []
+        rows, found, equal = [], [], []
         for row, values in enumerate(zip(*[batch.column(i) for i in range(2, 7)])):
             points, own, own_from, other, other_from = (v.as_py() for v in values)
             x, x_start, x_end = words_and_places(own)
@@ -182,33 +237,42 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.array([(p["place"] - own_from, p["there"] - other_from) for p in points])
             at = zip(np.searchsorted(x_start, at[:, 0]).tolist(), np.searchsorted(y_start, at[:, 1]).tolist())
             covered = np.zeros(len(x), bool)
-            for chain in chains(list(at)):
-                chain = [p for p in chain if not covered[p[0]]]
-                for a, b, c, d in shared_runs(x, y, chain):
+            at = list(at)
+            # A whole run may reach out of what its chain has covered, as in a word said over and over: last places first.
+            late = [[p] for p in sorted(at, reverse=True)] if whole else []
+            for chain, width in [(c, 1) for c in chains(at)] + [(c, MIN_WORDS) for c in late]:
+                chain = [p for p in chain if not covered[p[0]:p[0] + width].all()]
+                if not chain:
+                    continue
+                runs = equal_runs(x, y, chain)
+                for a, b, c, d in shared_runs(runs):
                     covered[a:b] = True
                     rows.append(row)
                     found.append((int(x_start[a]) + own_from, int(x_end[b - 1]) + own_from,
                                   int(y_start[c]) + other_from, int(y_end[d - 1]) + other_from, b - a))
+                    equal.append([{"start": int(x_start[i]) + own_from, "end": int(x_end[i + n - 1]) + own_from}
+                                  for i, _, n in runs if a <= i < b and n >= MIN_WORDS])
         at = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at),
-                                          *[pa.array([f[i] for f in found], pa.int64()) for i in range(5)]],
-                                         ["doc_id", "source_id", *names])
+                                          *[pa.array([f[i] for f in found], pa.int64()) for i in range(5)],
+                                          pa.array(equal, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                                         ["doc_id", "source_id", *names, "equal"])
 
 
-def shared_passages(docs: DataFrame) -> DataFrame:
-    """Passages of each document that an earlier one (by ``doc_id``) has too, and where it has them."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull())
-    found = materialize(docs.mapInArrow(_seed_rows, "seed long, doc long, place int"), "seeds")
-    # Written, so that the join below starts from two plain shuffles and a seed of very many documents can be split.
+def _first_places(found: DataFrame, name: str) -> DataFrame:
+    """Where each seed that several documents have stands first."""
+    # Written, so that joins with it start from two plain shuffles and a seed of very many documents can be split.
     first = (found.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"))
                   .filter(F.col("last") > F.col("first.doc"))
                   .select("seed", F.col("first.doc").alias("source"), F.col("first.place").alias("there")))
-    first = materialize(first, "first-places")
-    matches = found.join(first, "seed").filter(F.col("doc") != F.col("source"))
+    return materialize(first, name)
+
+
+def _passages(matches: DataFrame, body: DataFrame, name: str, whole: bool = False) -> DataFrame:
+    """Passages around the ``matches`` (``doc``, ``place``, ``source``, ``there``), with their long equal runs."""
     pairs = matches.groupBy("doc", "source").agg(
         F.collect_set(F.struct("place", "there")).alias("points"),
         *[f(c).alias(f"{c}_{n}") for c in ("place", "there") for n, f in (("first", F.min), ("last", F.max))])
-    body = docs.select("doc_id", F.encode("text", "UTF-8").alias("body"))
 
     def around(rows: DataFrame, key: str, place: str, name: str) -> DataFrame:
         start = F.greatest(F.lit(0), F.col(f"{place}_first") - MARGIN)
@@ -218,9 +282,33 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     texts = around(around(pairs, "doc", "place", "own"), "source", "there", "other")
     aligned = texts.select("doc", "source", "points", "own", "own_from", "other", "other_from").mapInArrow(
-        _aligned, "doc_id long, source_id long, start long, end long, source_start long, source_end long, words long")
+        partial(_aligned, whole=whole), "doc_id long, source_id long, start long, end long, source_start long, source_end long, words long, "
+                  "equal array<struct<start: long, end: long>>")
+    return materialize(aligned.distinct(), name)
+
+
+def shared_passages(docs: DataFrame) -> DataFrame:
+    """Passages of each document that an earlier one (by ``doc_id``) has too, and where it has them."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull())
+    body = docs.select("doc_id", F.encode("text", "UTF-8").alias("body"))
+    row = "seed long, doc long, place int"
+    found = materialize(docs.mapInArrow(_seed_rows, row), "seeds")
+    held = found.join(_first_places(found, "first-places"), "seed")
+    elsewhere = F.col("doc") != F.col("source")
     with rows_per_batch(docs.sparkSession, 100):
-        return materialize(aligned.distinct(), "passages")
+        passages = _passages(held.filter(elsewhere), body, "passages")
+        shared = held.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set("seed").alias("shared"))
+        known = passages.groupBy("doc_id").agg(F.flatten(F.collect_list("equal")).alias("known"))
+        texts = body.join(shared.join(known, "doc_id", "left"), "doc_id").select("doc_id", "body", "shared", "known")
+        runs = materialize(texts.mapInArrow(_open_rows, row), "runs")
+        # The first and last of the runs that follow each other are enough; stretches of them start farther apart than this.
+        near = [F.col("there") - F.col("place"), F.floor(F.col("place") / (2 * MIN_WORDS))]
+        matches = (runs.join(_first_places(runs, "first-runs"), "seed").filter(elsewhere)
+                       .groupBy("doc", "source", *near)
+                       .agg(*[f(F.struct("place", "there")).alias(n) for n, f in (("first", F.min), ("last", F.max))])
+                       .select("doc", "source", F.inline(F.array_distinct(F.array("first", "last")))))
+        more = _passages(matches, body, "more-passages", whole=True)
+    return passages.unionByName(more).drop("equal").distinct()
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> str:

@@ -2,7 +2,7 @@
 
 import random
 
-from ledgerline.llm.passages import chains, cut_repeats, shared_passages
+from ledgerline.llm.passages import chains, cut_repeats, seeds, shared_passages
 
 
 def test_chains_rise_on_both_sides_and_use_every_match():
@@ -51,3 +51,26 @@ def test_planted_passages_are_found_and_cut(spark):
     assert rest[2].text == texts[2] and rest[0].text is None and rest[1].text == ""
     assert all(r.n_chars == len(r.text or "") or r.text is None for r in rest.values())
     assert shared_passages(table.limit(0)).count() == 0 and cut_repeats(table.limit(0)).count() == 0
+
+
+def test_a_passage_is_found_whose_lines_stand_first_in_other_documents(spark):
+    # Made-up words: three documents with one common line each, and two with all three lines in a row.
+    around = lambda doc, text: f"{' '.join(f'a{doc}x{i}' for i in range(40))} {text} {' '.join(f'b{doc}x{i}' for i in range(40))}"
+    for n in range(1000):
+        lines = [" ".join(f"line{n}x{k}word{i}" for i in range(25)) for k in range(3)]
+        docs = [(i + 1, around(i + 1, text)) for i, text in enumerate([*lines, " ".join(lines), " ".join(lines)])]
+        found = [set(seeds(text.encode())[0].tolist()) for _, text in docs]
+        if found[3] & found[4] <= found[0] | found[1] | found[2]:  # no seed of the passage stands across two lines
+            break
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    got = shared_passages(table).collect()
+    assert [(r.doc_id, r.source_id, r.words) for r in got] == [(5, 4, 75)]
+    assert docs[4][1][got[0].start:got[0].end] == " ".join(lines)
+    assert {r.doc_id: r.text.split() for r in cut_repeats(table).collect()}[5] == around(5, "").split()
+
+
+def test_a_word_said_over_and_over_is_covered_to_its_end(spark):
+    # Made-up words: one text says a word 54 times, a later one 127 times.
+    docs = [(1, "a b " + "ha " * 54 + "c d"), (2, "e f " + "ha " * 127 + "g h")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: r.text.split() for r in cut_repeats(table).collect()}[2] == "e f g h".split()
