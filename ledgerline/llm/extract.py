@@ -56,11 +56,13 @@ def texts_in(page: str) -> Iterator[tuple[str, str, str]]:
                 names = [s.partition(".")[0] for s in stack]
                 if tag in names:
                     del stack[len(names) - 1 - names[::-1].index(tag):]
-            elif tag in ("body", *ARTICLE):  # these never stand in a menu that was left open
+            elif tag in ("body", "main") or tag == "article" and not replies(stack):  # these never stand in a menu that was left open
                 while stack and aside(stack[-1]):
                     stack.pop()
             if not closing:
-                found = {w for m in _NAMES.finditer(rest or "") for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+                # Themes note on these what the page has elsewhere (has-sidebar); only an article in another or in comments is a comment.
+                plain = tag in ("html", "body", "main") or tag == "article" and not replies(stack)
+                found = set() if plain else {w for m in _NAMES.finditer(rest or "") for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
                 stack.append(".".join([tag, *sorted(found & ASIDE_NAMES)]))
             yield "/".join(stack), f"<{closing}{tag}>", ""
         elif tag:
@@ -71,6 +73,11 @@ def aside(container: str) -> bool:
     return "." in container or container in ASIDE
 
 
+def replies(stack: list[str]) -> bool:
+    """Whether an article that starts here answers another one."""
+    return any(s.partition(".")[0] == "article" or {"comment", "comments"} & set(s.split(".")[1:]) for s in stack)
+
+
 Wrapper = list[tuple[str, bool, bool]]  # tokens, whether some pages lack them, whether they repeat
 
 

@@ -28,3 +28,11 @@ def test_wrappers_fold_repeats_and_make_parts_optional():
     one, two = fold(list("a(#)(#)(#)b")), fold(list("a(#)cb"))
     assert one == [("a", False, False), *[(t, False, True) for t in "(#)"], ("b", False, False)]
     assert align(one, two) == [("a", False, False), *[(t, False, True) for t in "(#)"], ("c", True, False), ("b", False, False)]
+
+
+def test_words_on_the_page_itself_do_not_make_it_an_aside(spark):
+    # Made-up pages with classes as blog systems write them.
+    page = ('<html class="custom-header"><body class="no-sidebar"><div id="page"><main class="has-sidebar"><article class="comments-open">'
+            '<p>Text %s</p></article><div id="comments"><article class="comment-body">No</article></div></main></div></body></html>')
+    pages = spark.createDataFrame([(i, f"http://a.test/{i}", page % i) for i in range(3)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: f"Text {i}" for i in range(3)}
