@@ -9,6 +9,10 @@ the article; menus, notices, adverts, forms, comments and the like hold none.
 Tasks build a wrapper for each host from their own pages and these are aligned
 in turn, so no host's pages have to meet in one place.
 
+A container whose own text stands word for word on nearly all pages of a host
+is part of the template, whatever its name, and is left out. Pages with the same
+texts count once, and a host needs ``LEAST_PAGES`` different ones to tell.
+
 A missing or empty page has no text. A page that lacks the containers of its
 host's wrapper is read by a wrapper of its own.
 """
@@ -16,10 +20,11 @@ host's wrapper is read by a wrapper of its own.
 from __future__ import annotations
 
 import difflib
+import hashlib
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +47,22 @@ ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
                         "masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related respond "
                         "search share sharing sidebar social sponsored subscribe toolbar widget".split())
 ARTICLE = frozenset(("article", "main"))
+# A text is part of the template if it stands on this share of a host's different pages, and there are so many of these.
+TEMPLATE_SHARE = 0.9
+LEAST_PAGES = 3
+
 
+def texts_in(page: str) -> Iterator[tuple[str, str, str, int]]:
+    """(containers around it, what stands there, text, number of the innermost container) for every tag and text of a page.
 
-def texts_in(page: str) -> Iterator[tuple[str, str, str]]:
-    """(containers around it, what stands there, text) for every tag and text of a page, scripts and comments left out."""
+    Scripts and comments are left out.
+    """
     stack: list[str] = []
+    numbers, opened = [0], 0
     for match in _TOKEN.finditer(page):
         closing, tag, rest, text = match.group(2), (match.group(3) or "").lower(), match.group(4), match.group(5)
         if text is not None:
-            yield "/".join(stack), "#", text
+            yield "/".join(stack), "#", text, numbers[-1]
         elif tag in CONTAINERS:
             if closing:
                 names = [s.partition(".")[0] for s in stack]
@@ -63,10 +75,14 @@ def texts_in(page: str) -> Iterator[tuple[str, str, str]]:
                 # Themes note on these what the page has elsewhere (has-sidebar); only an article in another or in comments is a comment.
                 plain = tag in ("html", "body", "main") or tag == "article" and not replies(stack)
                 found = set() if plain else {w for m in _NAMES.finditer(rest or "") for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+                del numbers[len(stack) + 1:]
                 stack.append(".".join([tag, *sorted(found & ASIDE_NAMES)]))
-            yield "/".join(stack), f"<{closing}{tag}>", ""
+                opened += 1
+                numbers.append(opened)
+            del numbers[len(stack) + 1:]
+            yield "/".join(stack), f"<{closing}{tag}>", "", numbers[-1]
         elif tag:
-            yield "/".join(stack), " " if tag == "br" else "" if tag in INLINE else f"<{closing}{tag}>", ""
+            yield "/".join(stack), " " if tag == "br" else "" if tag in INLINE else f"<{closing}{tag}>", "", numbers[-1]
 
 
 def aside(container: str) -> bool:
@@ -111,7 +127,7 @@ def align(one: Wrapper, two: Wrapper) -> Wrapper:
 def page_wrapper(page: str) -> Wrapper:
     """One page as a wrapper: a slot for each run of text, named by the containers around it."""
     slots: list[str] = []
-    for path, token, text in texts_in(page):
+    for path, token, text, _ in texts_in(page):
         if token == "#" and text.strip():
             slots.append(f"{path}#")
         elif token.startswith("<"):
@@ -126,11 +142,24 @@ def article_slots(wrapper: Wrapper) -> list[str]:
     return [p for p in open_paths if ARTICLE & set(p.split("/"))] or open_paths
 
 
-def main_text(page: str, slots: set[str]) -> str:
-    """Text of the containers ``slots``, one paragraph for each block."""
+def own_texts(tokens: Iterable[tuple[str, str, str, int]]) -> dict[int, int]:
+    """A hash of the text right inside each container that may hold an article, by the container's number."""
+    parts: dict[tuple[int, str], list[str]] = {}
+    for path, token, text, number in tokens:
+        if token == "#" and text.strip():
+            parts.setdefault((number, path), []).append(text)
+    return {number: int.from_bytes(hashlib.blake2b(f"{path} {' '.join(' '.join(texts).split())}".encode("utf-8", "replace"),
+                                                   digest_size=8).digest(), "big", signed=True)
+            for (number, path), texts in parts.items() if not any(map(aside, path.split("/")))}
+
+
+def main_text(page: str, slots: set[str], template: set[int] = frozenset()) -> str:
+    """Text of the containers ``slots`` that is not in the ``template``, one paragraph for each block."""
     blocks, now = [], []
-    for path, token, text in texts_in(page):
-        if token == "#" and path in slots:
+    tokens = list(texts_in(page))
+    fixed = {number for number, text in own_texts(tokens).items() if text in template} if template else ()
+    for path, token, text, number in tokens:
+        if token == "#" and path in slots and number not in fixed:
             now.append(text)
         elif token == " ":
             now.append(" ")
@@ -179,24 +208,48 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return some.groupBy("host").agg(F.collect_set("wrapper").alias("parts")).mapInArrow(merge, schema)
 
 
+def host_templates(pages: DataFrame) -> DataFrame:
+    """(``host``, ``template``): hashes of the texts that nearly all different pages of a host have."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hosts, whole, texts = [], [], []
+            for host, page in zip(*batch.columns):
+                if found := sorted(set(own_texts(texts_in(page.as_py() or "")).values())):
+                    hosts.append(host.as_py())
+                    texts.append(found)
+                    whole.append(hashlib.blake2b(repr(found).encode(), digest_size=16).hexdigest())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(whole, pa.string()),
+                                              pa.array(texts, pa.list_(pa.int64()))], ["host", "page", "texts"])
+
+    different = pages.select("host", "html").mapInArrow(run, "host string, page string, texts array<long>").dropDuplicates(["host", "page"])
+    # The page itself is counted as the text null.
+    counts = (different.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "texts")).alias("text"))
+                       .groupBy("host", "text").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_PAGES))
+    counts = materialize(counts, "text-counts")
+    totals = counts.filter(F.col("text").isNull()).select("host", F.col("n").alias("total"))
+    return (counts.filter(F.col("text").isNotNull()).join(totals, "host").filter(F.col("n") >= TEMPLATE_SHARE * F.col("total"))
+                  .groupBy("host").agg(F.collect_list("text").alias("template")))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """(``page_id``, ``url``, ``text``, ``n_chars``) of every row of ``pages``."""
     pages = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
-    wrappers = materialize(host_wrappers(pages), "wrappers")
+    wrappers = materialize(host_wrappers(pages).join(host_templates(pages), "host", "left"), "wrappers")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots: dict[str, set[str]] = {}
         for batch in batches:
             texts = []
-            for page, wrapper in zip(batch.column(2), batch.column(3)):
-                page, wrapper = page.as_py() or "", wrapper.as_py()
+            for page, wrapper, template in zip(*batch.columns[2:]):
+                page, wrapper, template = page.as_py() or "", wrapper.as_py(), set(template.as_py() or ())
                 if wrapper not in slots:
                     slots[wrapper] = set(article_slots(json.loads(wrapper or "[]")))
-                texts.append(main_text(page, slots[wrapper]) or main_text(page, set(article_slots(page_wrapper(page)))))
+                texts.append(main_text(page, slots[wrapper], template)
+                             or main_text(page, set(article_slots(page_wrapper(page))), template))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    found = pages.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper").mapInArrow(
+    found = pages.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper", "template").mapInArrow(
         run, f"page_id {kind}, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))
 

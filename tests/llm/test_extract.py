@@ -36,3 +36,13 @@ def test_words_on_the_page_itself_do_not_make_it_an_aside(spark):
             '<p>Text %s</p></article><div id="comments"><article class="comment-body">No</article></div></main></div></body></html>')
     pages = spark.createDataFrame([(i, f"http://a.test/{i}", page % i) for i in range(3)], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: f"Text {i}" for i in range(3)}
+
+
+def test_a_notice_on_every_page_of_a_host_is_no_article_text(spark):
+    # Made-up pages; the notices have no telling names, and one article is there under three addresses.
+    page = "<body><div>We moved <b>house</b></div><article><div class='x1'>Call us</div><p>Text %s</p></article></body>"
+    rows = [(i, f"http://a.test/{i}", page % i) for i in range(5)] + [(i, f"http://b.test/{i}", page % "same") for i in range(5, 8)]
+    rows += [(i, f"http://c.test/{i}", f"<body><div>Call us</div><div>Text {i}</div></body>") for i in range(8, 12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = {i: "Call us\n\nText same" if 5 <= i < 8 else f"Text {i}" for i in range(12)}
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == want
