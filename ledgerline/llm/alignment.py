@@ -30,7 +30,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerline.llm.bpe import CHUNK, byte_letters, tokenizer_text
-from ledgerline.llm.words import read
+from ledgerline.llm.words import read, rows_per_batch
 from ledgerline.session import materialize
 
 BLOCK_BYTES = 1 << 24
@@ -86,6 +86,7 @@ class Pair:
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, t))) for t in (self.a_tokens, self.b_tokens))
         self.space = self.b.piece_to_id("▁")
+        self.names = list(map(str, range(max(len(self.a_tokens), len(self.b_tokens)))))
 
     def align(self, chunks: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
         """For chunks that start with a space: a column for each with whether its tokens spell it and its ``COUNTS``,
@@ -125,7 +126,7 @@ class Pair:
         upto = np.searchsorted(ends, starts + size, "right")
         n_links = np.diff(upto, prepend=0)
         n_groups = _sums(both.astype(np.int64), n_links)
-        return (np.stack([good, a_counts, b_counts, n_groups, n_links]), self._groups(a, a_ends, b, b_ends, ends[both], n_groups),
+        return (np.stack([good, a_counts, b_counts, n_groups, n_links]), self._groups((a, at_a[both]), (b, at_b[both]), n_groups),
                 a[at_a], b[at_b])
 
     @staticmethod
@@ -136,16 +137,13 @@ class Pair:
         rest = iter(words)
         return np.array([b"".join(itertools.islice(rest, n)) == chunk for n, chunk in zip(counts.tolist(), body)], bool)
 
-    @staticmethod
-    def _groups(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, cuts: np.ndarray, n_groups: np.ndarray) -> list[str]:
-        """For each chunk, its groups as ``a,a|b,b;``."""
-        texts, commas = [], ","
-        for ids, ends, closing in ((a, a_ends, "|"), (b, b_ends, ";")):
-            last = np.isin(ends, cuts).tolist()
-            words = [f"{i}{closing if end else commas}" for i, end in zip(ids.tolist(), last)]
-            stops = np.searchsorted(ends, cuts, "right").tolist()
-            texts.append([words[i] if j - i == 1 else "".join(words[i:j]) for i, j in zip([0, *stops], stops)])
-        groups = [x + y for x, y in zip(*texts)]
+    def _groups(self, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n_groups: np.ndarray) -> list[str]:
+        """For each chunk, its groups as ``a,a|b,b;``, from the ids of A and B and the last token of every group."""
+        sides = []
+        for ids, last in (a, b):
+            words, stops = list(map(self.names.__getitem__, ids.tolist())), (last + 1).tolist()
+            sides.append([words[i] if j - i == 1 else ",".join(words[i:j]) for i, j in zip([0, *stops], stops)])
+        groups = [f"{x}|{y};" for x, y in zip(*sides)]
         stops = np.cumsum(n_groups).tolist()
         return ["".join(groups[i:j]) for i, j in zip([0, *stops], stops)]
 
@@ -255,7 +253,8 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
     found = (pairs.drop("count").join(ranked, "pair").groupBy("block")
                   .agg(F.collect_list(F.struct(F.col("place").cast("int").alias("place"), "count", "best")).alias("found")))
     whole = blocks.drop("pairs", "pair_counts").join(found, "block", "left").withColumn("found", F.coalesce("found", F.array()))
-    return _add_up(whole, key, docs.schema[key].dataType.simpleString())
+    with rows_per_batch(docs.sparkSession, 1):
+        return materialize(_add_up(whole, key, docs.schema[key].dataType.simpleString()), "aligned")
 
 
 def document_alignments(spark: SparkSession, location: str) -> DataFrame:
