@@ -39,13 +39,13 @@ def _in(c: Column, values) -> Column:
     return F.coalesce(c.isin(*values), F.lit(False))
 
 
-def _number_of(code: Column, pattern: str) -> Column:
+def number_in(code: Column, pattern: str) -> Column:
     """The numeric part of ``code`` when it matches ``pattern`` (one group), else NULL."""
     digits = F.regexp_extract(code, pattern, 1)
     return F.when(digits != "", digits.cast("decimal(38,0)"))
 
 
-def _numbered(accepted: DataFrame, existing_numbers: DataFrame, keys: list[str], name: str) -> DataFrame:
+def numbered_after(accepted: DataFrame, existing_numbers: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Add ``name`` = largest existing number of the same ``keys`` + place in ``seq`` order."""
     base = existing_numbers.groupBy(*keys).agg(F.max("_num").alias("_max"))
     if keys:
@@ -86,9 +86,9 @@ def register_articles(articles: DataFrame, rows: DataFrame) -> ChangeResult:
         (F.col("article_id").isNotNull() & ~F.col("_first_code"), "article code repeated in the batch"))
     decided = req.select("*", *decision(reason.isNull(), reason))
     accepted = decided.filter(F.col("accepted"))
-    numbers = articles.select(_number_of(F.col("article_id"), r"^ART([0-9]+)$").alias("_num"))
+    numbers = articles.select(number_in(F.col("article_id"), r"^ART([0-9]+)$").alias("_num"))
     given = accepted.filter(F.col("article_id").isNotNull())
-    assigned = _numbered(accepted.filter(F.col("article_id").isNull()), numbers, [], "_n").withColumn(
+    assigned = numbered_after(accepted.filter(F.col("article_id").isNull()), numbers, [], "_n").withColumn(
         "article_id", F.format_string("ART%03d", F.col("_n"))).drop("_n")
     new_rows = given.unionByName(assigned).select(
         "article_id", "name", F.coalesce("full_name", "name").alias("full_name"), "type", "service",
@@ -139,10 +139,10 @@ def onboard_employees(employees: DataFrame, users: DataFrame, rows: DataFrame,
         (~F.col("_first_email"), "email repeated in the batch"))
     decided = req.select("*", *decision(reason.isNull(), reason))
     accepted = decided.filter(F.col("accepted"))
-    with_user = _numbered(accepted, users.select(F.col("user_id").cast("decimal(38,0)").alias("_num")),
+    with_user = numbered_after(accepted, users.select(F.col("user_id").cast("decimal(38,0)").alias("_num")),
                           [], "user_id")
-    emp_numbers = employees.select(_number_of(F.col("employee_id"), r"^EMP([0-9]+)$").alias("_num"))
-    with_ids = _numbered(with_user, emp_numbers, [], "_emp_n").withColumn(
+    emp_numbers = employees.select(number_in(F.col("employee_id"), r"^EMP([0-9]+)$").alias("_num"))
+    with_ids = numbered_after(with_user, emp_numbers, [], "_emp_n").withColumn(
         "employee_id", F.format_string("EMP%04d", F.col("_emp_n")))
     first, last = F.trim("first_name"), F.trim("last_name")
     hired = F.coalesce(F.col("hiring_date"), F.to_date("ts"))
@@ -181,8 +181,8 @@ def create_orders(orders: DataFrame, rows: DataFrame) -> ChangeResult:
     accepted = decided.filter(F.col("accepted")).withColumn("_year", F.year("ts"))
     numbers = orders.select(
         F.regexp_extract("order_id", r"^PO-([0-9]{4})-([0-9]+)$", 1).cast(IntegerType()).alias("_year"),
-        _number_of(F.col("order_id"), r"^PO-[0-9]{4}-([0-9]+)$").alias("_num"))
-    numbered = _numbered(accepted, numbers.filter(F.col("_num").isNotNull()), ["_year"], "_n")
+        number_in(F.col("order_id"), r"^PO-[0-9]{4}-([0-9]+)$").alias("_num"))
+    numbered = numbered_after(accepted, numbers.filter(F.col("_num").isNotNull()), ["_year"], "_n")
     new_rows = numbered.select(
         F.format_string("PO-%d-%03d", F.col("_year"), F.col("_n")).alias("order_id"),
         F.col("requester_id").cast(StringType()).alias("requester_id"), "requester_name", "supplier",
@@ -219,7 +219,7 @@ def file_reports(reports: DataFrame, users: DataFrame, employees: DataFrame, row
                           (F.col("_author").isNull(), "actor has no employee record"))
     decided = req.select("*", *decision(reason.isNull(), reason))
     accepted = decided.filter(F.col("accepted"))
-    numbered = _numbered(accepted, reports.select(F.col("report_id").cast("decimal(38,0)").alias("_num")),
+    numbered = numbered_after(accepted, reports.select(F.col("report_id").cast("decimal(38,0)").alias("_num")),
                          [], "report_id")
     new_rows = numbered.select(
         "report_id", F.col("_author").alias("author_id"), F.col("_author_name").alias("author_name"),

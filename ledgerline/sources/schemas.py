@@ -122,6 +122,13 @@ CHANGE_EVENTS = _schema(
     ("is_read", BooleanType()), ("mine", BooleanType()),
 )
 
+RECORD_REQUESTS = _schema(
+    ("seq", LongType()), ("ts", TS), ("actor_id", LongType()), ("target", StringType()),
+    ("action", StringType()), ("sale_id", LongType()), ("invoice_id", LongType()),
+    ("client_id", LongType()), ("article_id", StringType()), ("employee_id", StringType()),
+    ("order_id", StringType()), ("body", StringType()),
+)
+
 # Table name -> declared schema.
 TABLES: dict[str, StructType] = {
     "staff_users": STAFF_USERS,
@@ -138,6 +145,9 @@ TABLES: dict[str, StructType] = {
     "change_events": CHANGE_EVENTS,
 }
 
+# What can be loaded: the business tables and the log of calls that create or update one record.
+LOADABLE = TABLES | {"record_requests": RECORD_REQUESTS}
+
 # Fact tables and the date column their snapshots are partitioned on (by month).
 MONTH_PARTITIONED = {
     "sale_headers": "sale_date",
@@ -167,3 +177,18 @@ REQUEST_BODY = StructType([
     StructField("status", StringType(), True),
     StructField("items", ArrayType(REQUEST_ITEM, True), True),
 ])
+
+# Fields that a logged call may carry, by what it creates or updates; all are read as text.
+RECORD_FIELDS: dict[str, tuple[str, ...]] = {
+    "sale_item": ("article_id", "quantity"),
+    "invoice": ("paid_amount", "status", "due_date"),
+    "client": ("client_name", "phone", "email", "address", "location", "client_type"),
+    "article": ("name", "fullName", "type", "service", "clientType", "price", "stock"),
+    "order": ("requesterId", "requesterName", "supplier", "warehouseLocation", "warehouseType",
+              "totalAmount", "itemCount", "expectedDeliveryDate", "notes"),
+    "user": ("firstName", "lastName", "email", "phone", "department"),
+    "employee": ("firstName", "lastName", "familyName", "username", "role", "status", "email",
+                 "phone", "hiringDate"),
+    "report": ("department", "title", "summary", "fullContent", "priority", "category",
+               "reportDate", "reportTime"),
+}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerline.sources.schemas import MONTH_PARTITIONED, TABLES
+from ledgerline.sources.schemas import LOADABLE, MONTH_PARTITIONED, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -54,7 +54,7 @@ def load_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     the declared columns in declared order, so column pruning and filter pushdown
     reach the scan.
     """
-    declared = TABLES[name]
+    declared = LOADABLE[name]
     path = options.pop("path", None) or table_path(location, name, fmt)
     reader = spark.read.format(fmt).options(**options)
     if verify and fmt in ("parquet", "orc"):
@@ -70,7 +70,7 @@ def load_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
 
 
 class Tables:
-    """Lazy accessor for the twelve tables of one location.
+    """Lazy accessor for the tables of one location.
 
     ``Tables(spark, path).sale_headers`` builds (once) the typed scan of that
     table; nothing is read until an action runs.
@@ -89,7 +89,7 @@ class Tables:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or name not in LOADABLE:
             raise AttributeError(name)
         return self[name]
 
