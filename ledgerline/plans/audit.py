@@ -57,19 +57,20 @@ FROM sale_flags WHERE status = 'OPEN'
 """
 
 
+def audit_outputs(t: Tables) -> tuple[dict, dict]:
+    """What the audit writes: the new flags, a summary per advisor, and ``sale_flags`` with the new flags appended."""
+    return ({"new_flags": ops.detect_suspicious_sales(t.sale_headers, t.sale_flags, AS_OF, AUDIT_DAYS),
+             "advisor_summary": lambda read: ops.audit_run_summary(
+                 t.staff_users, t.sale_headers, read("new_flags"), AS_OF, AUDIT_DAYS)},
+            {"sale_flags": lambda read: t.sale_flags.unionByName(ops.as_flag_rows(read("new_flags")))})
+
+
 def suspicious_sale_audit(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """New flags of the three suspicious-sale rules over the last 30 days.
 
-    Writes them, a summary per advisor and ``sale_flags`` with the new flags
-    appended. Flag ids come from what a flag is about, so a run over the new
-    snapshot appends nothing.
+    Flag ids come from what a flag is about, so a run over the new snapshot appends nothing.
     """
-    t = Tables(spark, location)
-    parts = {"new_flags": ops.detect_suspicious_sales(t.sale_headers, t.sale_flags, AS_OF, AUDIT_DAYS),
-             "advisor_summary": lambda read: ops.audit_run_summary(
-                 t.staff_users, t.sale_headers, read("new_flags"), AS_OF, AUDIT_DAYS)}
-    flags = {"sale_flags": lambda read: t.sale_flags.unionByName(ops.as_flag_rows(read("new_flags")))}
-    attempt = publish_outputs(spark, out or scratch_path(spark, "suspicious-sale-audit"), parts, flags)
+    attempt = publish_outputs(spark, out or scratch_path(spark, "suspicious-sale-audit"), *audit_outputs(Tables(spark, location)))
     return read_output(spark, attempt, "new_flags")
 
 
