@@ -79,7 +79,8 @@ def offboard_employees(employees: DataFrame, users: DataFrame, clients: DataFram
                          (invoices, "created_by", "invoices"))
     flags_by_advisor = flags.groupBy(F.col("advisor_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("flags_removed"))
-    reviews_by_user = flags.filter(F.col("reviewed_by").isNotNull()).groupBy(
+    # A flag of the reviewer's own goes with them.
+    reviews_by_user = flags.filter(F.col("reviewed_by") != F.col("advisor_id")).groupBy(
         F.col("reviewed_by").alias("user_id")).agg(F.count(F.lit(1)).alias("reviews_cleared"))
     order_links = (orders.select("order_id", F.explode(F.array_distinct(F.array(
                         "requester_id", "signed_by"))).alias("employee_id"))

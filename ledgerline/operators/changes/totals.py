@@ -20,14 +20,15 @@ def line_totals(items: DataFrame) -> DataFrame:
 def recompute_sale_totals(sales: DataFrame, items: DataFrame,
                           touched: DataFrame | None = None) -> ChangeResult:
     """Set ``total_amount`` of every sale with lines (or of the ``touched`` sale ids)
-    to the sum of its lines; other sales keep their stored total.
+    to the sum of its lines; other sales keep their stored total. A touched sale
+    that has lost its last line comes to 0.
 
     ``summary`` lists the touched sales with the new and previous totals and
     whether the stored total changes (a NULL stored total counts as changed).
     """
     totals = line_totals(items)
     if touched is not None:
-        totals = totals.join(touched.select("sale_id").distinct(), "sale_id", "left_semi")
+        totals = touched.select("sale_id").distinct().join(totals, "sale_id", "left").fillna(0, "_lines_total")
     joined = sales.join(totals, "sale_id")
     summary = joined.select(
         "sale_id", F.col("_lines_total").alias("total_amount"),

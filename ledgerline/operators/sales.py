@@ -22,14 +22,17 @@ from ledgerline.functions.ordering import global_position, keyed_position, top_n
 from ledgerline.sources.schemas import SUM_MONEY
 
 
-def sales_by_period(sales: DataFrame, year: int, month: int | None = None,
+def sales_by_period(sales: DataFrame, year: int | None = None, month: int | None = None,
                     limit: int | None = None) -> DataFrame:
-    """Sales of a year (and optionally a month), newest sale date first.
+    """Sales of a year, a month, or a month of every year, newest sale date first.
 
     ``position`` numbers the rows by sale date descending, then sale id.
     ``limit`` keeps only the first rows (the year-only listing uses 100).
     """
-    cond = in_year("sale_date", year) if month is None else in_month("sale_date", year, month)
+    if year is None:
+        cond = F.lit(True) if month is None else F.month("sale_date") == month
+    else:
+        cond = in_year("sale_date", year) if month is None else in_month("sale_date", year, month)
     rows = sales.filter(cond).select(
         "sale_id", "reference", "client_name", "total_amount", "status", "sale_date")
     order = [F.col("sale_date").desc_nulls_last(), F.col("sale_id").asc_nulls_last()]

@@ -141,7 +141,7 @@ e AS (SELECT employee_id, user_id, user_id IS NULL OR user_id NOT IN (SELECT u F
       FROM employees)
 SELECT employee_id, allowed,
        CASE WHEN allowed THEN (SELECT count(*) FROM sale_flags f WHERE f.advisor_id = e.user_id) END AS flags_removed,
-       CASE WHEN allowed THEN (SELECT count(*) FROM sale_flags f WHERE f.reviewed_by = e.user_id) END AS reviews_cleared,
+       CASE WHEN allowed THEN (SELECT count(*) FROM sale_flags f WHERE f.reviewed_by = e.user_id AND f.advisor_id <> e.user_id) END AS reviews_cleared,
        CASE WHEN allowed THEN (SELECT count(*) FROM warehouse_orders o
                                WHERE o.requester_id = e.employee_id OR o.signed_by = e.employee_id) END AS orders_unlinked,
        CASE WHEN allowed THEN (SELECT count(*) FROM reports r WHERE r.author_id = e.employee_id) END AS reports_unlinked
