@@ -42,6 +42,9 @@ MARGIN = 2048
 # Words that may be skipped between two equal runs while a text is followed, and the cost of a skipped byte in a chain.
 SKIP = 6
 GAP_COST = 0.05
+# Words skipped on both sides, the least first.
+_SKIPS = sorted(((a, b) for a in range(SKIP + 1) for b in range(SKIP + 1) if a + b), key=lambda s: (max(s), sum(s)))
+_SKIP_A, _SKIP_B = np.array(_SKIPS).T
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\x0b\f\r")] = True
@@ -180,16 +183,23 @@ def _follow(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
         if size:
             runs.append((i, j, size))
         i, j = i + size, j + size
-        skips = sorted(((a, b) for a in range(SKIP + 1) for b in range(SKIP + 1) if a + b), key=lambda s: (max(s), sum(s)))
-        if min(len(x) - i, len(y) - j) < SEED:
+        a, b = x[i:i + SKIP + SEED], y[j:j + SKIP + SEED]
+        if min(len(a), len(b)) < SEED:
             return runs
-        for a, b in skips:
-            p, q = x[i + a:i + a + SEED], y[j + b:j + b + SEED]
-            if len(p) == len(q) == SEED and p[0] == q[0] and (p == q).all():
-                i, j = i + a, j + b
-                break
-        else:
+        # Where SEED equal words start, by the words skipped here and there.
+        same = a[:, None] == b
+        starts = same[:len(a) - SEED + 1, :len(b) - SEED + 1]
+        if not starts.any():
+            return runs
+        equal = np.zeros((SKIP + 1, SKIP + 1), bool)
+        equal[:starts.shape[0], :starts.shape[1]] = starts
+        for n in range(1, SEED):
+            equal[:starts.shape[0], :starts.shape[1]] &= same[n:n + starts.shape[0], n:n + starts.shape[1]]
+        found = equal[_SKIP_A, _SKIP_B]
+        best = int(found.argmax())
+        if not found[best]:
             return runs
+        i, j = i + _SKIPS[best][0], j + _SKIPS[best][1]
 
 
 def equal_runs(x: np.ndarray, y: np.ndarray, pairs: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -230,14 +240,15 @@ def _aligned(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.Reco
     names = ["start", "end", "source_start", "source_end", "words"]
     for batch in batches:
         rows, found, equal = [], [], []
-        for row, values in enumerate(zip(*[batch.column(i) for i in range(2, 7)])):
-            points, own, own_from, other, other_from = (v.as_py() for v in values)
+        points = batch.column(2)
+        stops, places, theres = points.offsets.to_numpy(), *(points.values.field(name).to_numpy() for name in ("place", "there"))
+        for row, values in enumerate(zip(*[batch.column(i) for i in range(3, 7)])):
+            own, own_from, other, other_from = (v.as_py() for v in values)
             x, x_start, x_end = words_and_places(own)
             y, y_start, y_end = words_and_places(other)
-            at = np.array([(p["place"] - own_from, p["there"] - other_from) for p in points])
-            at = zip(np.searchsorted(x_start, at[:, 0]).tolist(), np.searchsorted(y_start, at[:, 1]).tolist())
+            here = slice(stops[row], stops[row + 1])
+            at = list(zip(np.searchsorted(x_start, places[here] - own_from).tolist(), np.searchsorted(y_start, theres[here] - other_from).tolist()))
             covered = np.zeros(len(x), bool)
-            at = list(at)
             # A whole run may reach out of what its chain has covered, as in a word said over and over: last places first.
             late = [[p] for p in sorted(at, reverse=True)] if whole else []
             for chain, width in [(c, 1) for c in chains(at)] + [(c, MIN_WORDS) for c in late]:
