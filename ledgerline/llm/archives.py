@@ -30,7 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import read
+from ledgerline.llm.words import read, tasks_for
 from ledgerline.session import materialize, scratch_path
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
@@ -179,7 +179,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist([parse(gzip.decompress(file.read(n))) for n in lengths], schema)
 
     ranges = materialize(record_ranges(packages), "ranges")
-    return ranges.repartition("path", "start").mapInArrow(
+    size = packages.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    return ranges.repartition(tasks_for(packages.sparkSession, size)).mapInArrow(
         run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
 
 

@@ -61,7 +61,15 @@ class WordIds(dict):
 
     def of(self, bodies: list[bytes]) -> Iterator[bytes]:
         """The ids of each text, 4 bytes each."""
-        body = b"\n".join(bodies).lower()
+        body = b"\n".join(bodies)
+        if not body.isascii():
+            # A letter with a mark of its own keeps its case, as some pairs are one character in lower case only.
+            letters, low = np.frombuffer(body, np.uint8), np.frombuffer(body.lower(), np.uint8).copy()
+            marked = np.flatnonzero(letters[1:] > 127)
+            low[marked] = letters[marked]
+            body = low.tobytes()
+        else:
+            body = body.lower()
         kind = np.concatenate([[0], _KIND[np.frombuffer(body, np.uint8)], [0]])
         now, last = kind[1:], kind[:-1]
         cut = (now != last) & ((now == 0) | (last == 0) | (now + last == 3))

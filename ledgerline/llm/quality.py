@@ -106,9 +106,10 @@ def rank_rules(docs: DataFrame, rules: tuple[Rule, ...], text: str = "text", row
 
     What a rule rejects counts only where the rules before it let the document through.
     """
-    total = docs.count()
-    sample = docs.select(F.col(text).alias("text"), words_of(F.col(text)).alias("words"))
-    sample = materialize(sample.sample(min(1.0, rows / max(total, 1)), seed=7).coalesce(8), "rule-sample")
+    share = min(1.0, rows / max(docs.count(), 1))
+    # Every task draws from its own documents; only the sample is moved and split into words.
+    sample = docs.select(F.col(text).alias("text")).sample(share, seed=7).repartition(8)
+    sample = materialize(sample.withColumn("words", words_of(F.col("text"))), "rule-sample")
     flags = [r.rejects(F.col("text"), F.col("words")) for r in rules]
 
     def seconds(flag: Column) -> float:
@@ -116,7 +117,9 @@ def rank_rules(docs: DataFrame, rules: tuple[Rule, ...], text: str = "text", row
         sample.agg(F.count_if(flag)).collect()
         return time.perf_counter() - began
 
-    cost = [min(seconds(f), seconds(f)) for f in flags]
+    # What a job costs anyway is no rule's cost.
+    idle = min(seconds(F.lit(False)) for _ in range(3))
+    cost = [max(min(seconds(f), seconds(f)) - idle, idle / 100) for f in flags]
     # At most one row for each sampled document.
     seen = sample.groupBy(*[F.coalesce(f, F.lit(False)).alias(f"r{i}") for i, f in enumerate(flags)]).count().collect()
     order: list[int] = []

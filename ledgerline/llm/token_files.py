@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.words import tasks_for
 from ledgerline.session import materialize
 
 
@@ -44,7 +45,7 @@ def count_tokens(files: DataFrame, separator: int, width: int = 4, block: int =
 
     blocks = (files.filter(F.col("size") > 0)
                    .select("path", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("size") - 1) / step))).alias("number"))
-                   .repartition("path", "number"))
+                   .repartition(tasks_for(files.sparkSession, files.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0])))
     found = materialize(blocks.mapInArrow(run, "path string, number long, ends array<long>"), "separators")
     before = Window.partitionBy("path").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     # Only a number and a place for each block, joined back, so that no file's documents meet in one task.

@@ -40,11 +40,19 @@ def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def tasks_for(spark: SparkSession, size: int, each: int = 1 << 26) -> int:
+    """Number of tasks that read ``size`` bytes, about ``each`` or less in each, but no fewer than can run at once."""
+    return max(spark.sparkContext.defaultParallelism, -(-size // each))
+
+
 def word_numbers(body: bytes, starts: np.ndarray) -> np.ndarray:
     """A 64-bit number for each word of ``body``; words start at ``starts`` and go on to white space or the next start."""
     if not len(starts):
         return np.empty(0, np.uint64)
     text = np.frombuffer(body, np.uint8)[starts[0]:]
     place = np.arange(len(text)) - np.repeat(starts - starts[0], np.diff(starts, append=len(body)))
-    numbers = np.add.reduceat(_CODES[text] * _POWERS[place & 1023], starts - starts[0])
+    codes = _CODES[text] * _POWERS[place & 1023]
+    if place.max(initial=0) > 1023:  # the powers start again there
+        codes *= (2 * (place >> 10) + 1).astype(np.uint64)
+    numbers = np.add.reduceat(codes, starts - starts[0])
     return (numbers ^ numbers >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)

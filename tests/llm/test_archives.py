@@ -6,8 +6,10 @@ import io
 import zipfile
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from ledgerline.llm import archives
+from ledgerline.llm.words import tasks_for
 
 
 def test_pages_come_back_whole(spark, tmp_path):
@@ -27,6 +29,15 @@ def test_pages_come_back_whole(spark, tmp_path):
     assert archives.read_packages(archives.write_packages(pages.limit(0), folder)).count() == 0
 
 
+def test_records_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "RANGE", 1000)
+    pages = spark.range(200).selectExpr("id AS page_id", "'u' AS url", "repeat(cast(id AS string), 500) AS html").coalesce(1)
+    rows = archives.read_packages(archives.write_packages(pages, str(tmp_path / "out")))
+    assert rows.count() == 200
+    assert rows.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
+    assert tasks_for(spark, 10 << 30) == 160
+
+
 def test_wide_directories_are_read():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
