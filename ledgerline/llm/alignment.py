@@ -9,7 +9,7 @@ bytes of the tokens. Between two neighbouring ends, whichever tokenizer they
 come from, lies the overlap of just one pair of tokens: a link.
 
 How often two ids are linked in all documents is summed over the pairs of each
-block, and comes back to the blocks, which add it up for their documents.
+block, and comes back to the block, which adds it up for its documents.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ from ledgerline.llm.words import read, rows_per_batch
 from ledgerline.session import materialize
 
 BLOCK_BYTES = 1 << 24
+# Documents of about so many chunks are kept in one row.
+SLICE_CHUNKS = 1 << 17
 AT_ONCE = 1 << 14
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -154,42 +156,55 @@ def token_pair(tokenizer: str, model: bytes) -> Pair:
     return Pair(tokenizer, model)
 
 
-def _block(pair: Pair, texts: list[str]) -> dict:
-    """The documents of a block (their counts and groups), and what is needed to add up counts of id pairs for them."""
+def _slices(pair: Pair, texts: list[str]) -> Iterator[tuple[slice, dict]]:
+    """The documents of a block in slices: their counts and groups, and how often each has which pair of ids.
+
+    A pair is known by its place among the ``pairs`` of the block, which come with the last slice.
+    """
     numbers: defaultdict[str, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     parts = [np.array(list(map(numbers.__getitem__, CHUNK.split(" " + text))) if text else [], np.int32) for text in texts]
     chunks = list(numbers)
     counts, groups, a, b = zip(*(pair.align(chunks[i:i + AT_ONCE]) for i in range(0, max(len(chunks), 1), AT_ONCE)))
+    del numbers, chunks
     counts, groups = np.concatenate(counts, axis=1), list(itertools.chain.from_iterable(groups))
+    codes, links = np.unique(np.concatenate(a) * len(pair.b_tokens) + np.concatenate(b), return_inverse=True)
+    first = np.cumsum(counts[4]) - counts[4]
     # A text with a chunk that its tokens don't spell has no tokens.
     parts = [part if counts[0][part].all() else part[:0] for part in parts]
-    sizes, flat = np.array(list(map(len, parts)), np.int64), np.concatenate(parts) if parts else np.zeros(0, np.int32)
-    codes, links = np.unique(np.concatenate(a) * len(pair.b_tokens) + np.concatenate(b), return_inverse=True)
-    often = np.repeat(np.bincount(flat, minlength=len(chunks)), counts[4])
-    block = {name: _sums(row[flat], sizes) for name, row in zip(COUNTS, counts[1:])}
-    block["groups_sha256"] = [hashlib.sha256("".join(map(groups.__getitem__, part.tolist()))[:-1].encode()).hexdigest() if len(part) else ""
-                              for part in parts]
-    return block | {
-        "parts": flat.astype("<i4").tobytes(), "n_parts": sizes.astype("<i4").tobytes(), "links": links.astype("<i4").tobytes(),
-        "chunk_links": counts[4].astype("<i4").tobytes(), "pairs": codes,
-        "pair_counts": np.bincount(links, weights=often, minlength=len(codes)).astype(np.int64)}
-
-
-def _aligned_blocks(docs: DataFrame, tokenizer: str, model: bytes, key: str) -> DataFrame:
-    """One row for each block of documents."""
+    often = np.zeros(len(codes), np.int64)
+    ends = np.flatnonzero(np.diff(np.cumsum(list(map(len, parts))) // SLICE_CHUNKS, append=-1)) + 1
+    for start, end in zip([0, *ends.tolist()], ends.tolist()):
+        sizes, flat = np.array(list(map(len, parts[start:end])), np.int64), np.concatenate(parts[start:end])
+        own = links[_spread(first[flat], counts[4][flat])]
+        n_links = _sums(counts[4][flat], sizes)
+        # One number for each document and pair.
+        found, times = np.unique(np.repeat(np.arange(end - start), n_links) * len(codes) + own, return_counts=True)
+        document, place = np.divmod(found, max(len(codes), 1))
+        often += np.bincount(own, minlength=len(codes))
+        last = end == len(parts)
+        yield slice(start, end), {name: _sums(row[flat], sizes) for name, row in zip(COUNTS, counts[1:])} | {
+            "groups_sha256": [hashlib.sha256("".join(map(groups.__getitem__, part.tolist()))[:-1].encode()).hexdigest() if len(part) else ""
+                              for part in parts[start:end]],
+            "places": place.astype("<i4").tobytes(), "times": times.astype("<i4").tobytes(),
+            "n_places": np.bincount(document, minlength=end - start).astype("<i4").tobytes(),
+            "pairs": codes if last else codes[:0], "pair_counts": often if last else often[:0]}
+
+
+def _aligned_slices(docs: DataFrame, tokenizer: str, model: bytes, key: str) -> DataFrame:
+    """One row for each slice of documents."""
     sent = docs.sparkSession.sparkContext.broadcast((tokenizer, model))
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, texts, size, number = [], [], 0, TaskContext.get().partitionId() << 32
 
-        def done() -> pa.RecordBatch:
-            block = _block(token_pair(*sent.value), texts)
-            columns = {"block": pa.array([number]), key: pa.array([keys], pa.list_(key_type))} | {
-                name: pa.array([value]) if isinstance(value, bytes) else pa.array([value], pa.list_(
-                    pa.string() if name == "groups_sha256" else pa.int64())) for name, value in block.items()}
-            return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+        def done() -> Iterator[pa.RecordBatch]:
+            for rows, found in _slices(token_pair(*sent.value), texts):
+                columns = {"block": pa.array([number]), key: pa.array([keys[rows]], pa.list_(key_type))} | {
+                    name: pa.array([value]) if isinstance(value, bytes) else pa.array([value], pa.list_(
+                        pa.string() if name == "groups_sha256" else pa.int64())) for name, value in found.items()}
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
         for batch in batches:
             key_type = batch.schema.types[0]
@@ -198,35 +213,34 @@ def _aligned_blocks(docs: DataFrame, tokenizer: str, model: bytes, key: str) ->
                 texts.append((text.as_py() or b"").decode("utf-8", "replace"))
                 size += len(texts[-1])
                 if size >= BLOCK_BYTES:
-                    yield done()
+                    yield from done()
                     keys, texts, size, number = [], [], 0, number + 1
         if keys:
-            yield done()
+            yield from done()
 
     longs = ", ".join(f"{name} array<long>" for name in COUNTS)
     return docs.select(key, F.col("text").cast("binary")).mapInArrow(
-        run, f"block long, `{key}` array<{kind}>, {longs}, groups_sha256 array<string>, parts binary, n_parts binary, "
-             "links binary, chunk_links binary, pairs array<long>, pair_counts array<long>")
+        run, f"block long, `{key}` array<{kind}>, {longs}, groups_sha256 array<string>, places binary, times binary, n_places binary, "
+             "pairs array<long>, pair_counts array<long>")
 
 
-def _add_up(blocks: DataFrame, key: str, kind: str) -> DataFrame:
-    """The documents of blocks whose ``found`` holds place, count and rank of their pairs of ids."""
+def _add_up(slices: DataFrame, key: str, kind: str) -> DataFrame:
+    """The documents of slices whose ``found`` holds place, count and rank of the pairs of ids in their block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             column = {name: row.column(i) for i, name in enumerate(row.schema.names)}
-            parts, n_parts, links, chunk_links = (
-                np.frombuffer(column[name][0].as_py(), "<i4") for name in ("parts", "n_parts", "links", "chunk_links"))
+            places, times, n_places = (np.frombuffer(column[name][0].as_py(), "<i4") for name in ("places", "times", "n_places"))
             found = column["found"].flatten()
             values = np.zeros((2, len(found)), np.int64)
             values[:, found.field("place").to_numpy()] = found.field("best").cast(pa.int64()), found.field("count")
-            sums = [_sums(_sums(value[links], chunk_links)[parts], n_parts) for value in values]
+            sums = [_sums(value[places] * times, n_places) for value in values]
             yield pa.RecordBatch.from_arrays(
                 [*(column[name].flatten() for name in (key, *COUNTS)), *map(pa.array, sums), column["groups_sha256"].flatten()],
                 [key, *COUNTS, "n_best", "count_sum", "groups_sha256"])
 
     longs = ", ".join(f"{name} long" for name in [*COUNTS, "n_best", "count_sum"])
-    return blocks.mapInArrow(run, f"`{key}` {kind}, {longs}, groups_sha256 string")
+    return slices.mapInArrow(run, f"`{key}` {kind}, {longs}, groups_sha256 string")
 
 
 def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | None = None, key: str = "doc_id") -> DataFrame:
@@ -243,8 +257,8 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
     with open(model or os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         model_bytes = file.read()
     size_b = SentencePieceProcessor(model_proto=model_bytes).get_piece_size()
-    blocks = materialize(_aligned_blocks(docs, tokenizer_text(tokenizer), model_bytes, key), "aligned-blocks")
-    pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "pair_counts")).alias("place", "pair")).select(
+    slices = materialize(_aligned_slices(docs, tokenizer_text(tokenizer), model_bytes, key), "aligned-slices")
+    pairs = slices.select("block", F.posexplode(F.arrays_zip("pairs", "pair_counts")).alias("place", "pair")).select(
         "block", "place", F.col("pair.pairs").alias("pair"), F.col("pair.pair_counts").alias("count"))
     totals = materialize(pairs.groupBy("pair").agg(F.sum("count").alias("count")), "pair-counts")
     # One row for each id of B at most.
@@ -252,7 +266,7 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None, model: str | Non
     ranked = totals.join(F.broadcast(most), F.col("pair") % size_b == F.col("b")).select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
     found = (pairs.drop("count").join(ranked, "pair").groupBy("block")
                   .agg(F.collect_list(F.struct(F.col("place").cast("int").alias("place"), "count", "best")).alias("found")))
-    whole = blocks.drop("pairs", "pair_counts").join(found, "block", "left").withColumn("found", F.coalesce("found", F.array()))
+    whole = slices.drop("pairs", "pair_counts").join(found, "block", "left").withColumn("found", F.coalesce("found", F.array()))
     with rows_per_batch(docs.sparkSession, 1):
         return materialize(_add_up(whole, key, docs.schema[key].dataType.simpleString()), "aligned")
 

@@ -69,6 +69,7 @@ def test_links_and_groups_equal_a_plain_comparison(spark):
 
 def test_random_texts_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(alignment, "AT_ONCE", 7)
+    monkeypatch.setattr(alignment, "SLICE_CHUNKS", 20)
     rng = random.Random(3)
     check(spark, ["".join(rng.choice("  \n\t'sthern,.1é漢字𝔘́ ab") for _ in range(rng.randrange(1, 80))) for _ in range(150)])
 
