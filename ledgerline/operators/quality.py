@@ -2,17 +2,21 @@
 
 Parquet enforces no NOT NULL, CHECK, UNIQUE or foreign-key rule, so these
 jobs report every violation, one row per (table, key, rule). Each rule is a
-column expression evaluated in the same pass over its table; uniqueness is a
-per-key count and foreign keys are anti joins against the referenced keys.
+column expression evaluated in the same pass over its table. The check of all
+tables brings their keys and references into one space of named values and finds
+repeated and missing ones in one grouped pass.
 A rule whose inputs are NULL passes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ledgerline.session import materialize
 from ledgerline.sources.tables import Tables
 
 _TEXT = StringType()
@@ -180,39 +184,45 @@ def _row_rules(table: str) -> list[Column]:
     return rules
 
 
+def _named_values(df: DataFrame, table: str, key: Column, own: tuple[str, ...],
+                  references: dict[str, tuple[str, str]]) -> DataFrame:
+    """Every unique value and reference of a table, named by the column that has to hold it once."""
+    def value(rule: str, home: str, column: str, holds: bool) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.lit(home).alias("home"), F.col(column).cast(_TEXT).alias("detail"),
+                        F.lit(holds).alias("holds"))
+
+    values = [value(f"unique:{c}", f"{table}.{c}", c, True) for c in own]
+    values += [value(f"foreign:{c}", ".".join(home), c, False) for c, home in references.items()]
+    return (df.select(F.lit(table).alias("table_name"), key.cast(_TEXT).alias("key"),
+                      F.explode(F.filter(F.array(*values), lambda v: v["detail"].isNotNull())).alias("_v"))
+              .select("table_name", "key", "_v.*"))
+
+
 def check_constraints(tables: Tables) -> DataFrame:
     """Every violation in every table: ``table_name``, ``key``, ``rule``, ``detail``, one row for each row and rule.
 
     Rows that share a key, or have none, are reported one by one.
     Lots of orders are checked too (non-negative quantities, known article).
+    Repeated and missing values are written to the checkpoint folder when this is called: equal values
+    are counted before the shuffle, and what is left is mostly so small that no table moves to find its rows.
     """
-    parts = []
-    for table, key in KEYS.items():
-        df = tables[table]
-        rules = _row_rules(table)
-        if rules:
-            parts.append(_explode_rules(df, F.col(key), rules).withColumn("table_name", F.lit(table)))
-        for column in (key, *UNIQUE.get(table, ())):
-            repeated = duplicate_keys(df, column).select(F.col("key").alias("detail"))
-            dup = (df.select(F.col(key).cast(_TEXT).alias("key"), F.col(column).cast(_TEXT).alias("detail"))
-                     .join(repeated, "detail").select("key", F.lit(f"unique:{column}").alias("rule"), "detail"))
-            parts.append(dup.withColumn("table_name", F.lit(table)))
-    for (table, column), (parent, parent_key) in FOREIGN.items():
-        parts.append(orphans(tables[table], KEYS[table], column, tables[parent], parent_key,
-                             f"foreign:{column}").withColumn("table_name", F.lit(table)))
-    lots = tables["warehouse_orders"].select("order_id", F.explode("lots").alias("lot"))
+    lots = tables["warehouse_orders"].select("order_id", F.explode("lots").alias("lot")).select(
+        F.concat_ws("/", "order_id", F.col("lot.id").cast(_TEXT)).alias("lot_key"), "lot",
+        F.col("lot.article_id").alias("lot_article_id"))
+    values = [_named_values(lots, "warehouse_orders", F.col("lot_key"), (), {"lot_article_id": ("articles", "article_id")})]
+    values += [_named_values(tables[table], table, F.col(key), (key, *UNIQUE.get(table, ())),
+                             {c: home for (t, c), home in FOREIGN.items() if t == table}) for table, key in KEYS.items()]
+    named = reduce(DataFrame.unionByName, values)
+    held = named.groupBy("home", "detail").agg(F.sum(F.col("holds").cast("long")).alias("times"))
+    # Held more than once, the rows that hold it are at fault; held nowhere, those that refer to it.
+    faults = materialize(held.filter(F.col("times") != 1).select("home", "detail", (F.col("times") > 1).alias("holds")), "key-faults")
+    parts = [named.join(faults, ["home", "detail", "holds"]).select("table_name", "key", "rule", "detail")]
+    parts += [_explode_rules(tables[table], F.col(key), _row_rules(table)).withColumn("table_name", F.lit(table))
+              for table, key in KEYS.items()]
     lot_rules = [_rule("check:lot_quantity_received", F.col("lot.quantity_received") < 0,
                        F.col("lot.quantity_received")),
                  _rule("check:lot_quantity_remaining", F.col("lot.quantity_remaining") < 0,
                        F.col("lot.quantity_remaining")),
-                 _rule("not_null:lot_article_id", F.col("lot.article_id").isNull(), F.lit(None))]
-    parts.append(_explode_rules(lots, F.concat_ws("/", "order_id", F.col("lot.id").cast(_TEXT)),
-                                lot_rules).withColumn("table_name", F.lit("warehouse_orders")))
-    lot_refs = lots.select(F.concat_ws("/", "order_id", F.col("lot.id").cast(_TEXT)).alias("lot_key"),
-                           F.col("lot.article_id").alias("article_id"))
-    parts.append(orphans(lot_refs, "lot_key", "article_id", tables["articles"], "article_id",
-                         "foreign:lot_article_id").withColumn("table_name", F.lit("warehouse_orders")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", "key", "rule", "detail")
+                 _rule("not_null:lot_article_id", F.col("lot_article_id").isNull(), F.lit(None))]
+    parts.append(_explode_rules(lots, F.col("lot_key"), lot_rules).withColumn("table_name", F.lit("warehouse_orders")))
+    return reduce(DataFrame.unionByName, parts).select("table_name", "key", "rule", "detail")

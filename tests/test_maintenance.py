@@ -42,3 +42,11 @@ def test_check_constraints_reports_every_row(spark):
     assert found.get(("sale_items", "check:quantity_positive"), 0) == bad
     lost = t.change_events.filter("status = 'Lost'").count()
     assert found.get(("change_events", "domain:status"), 0) == lost
+    for (table, column), (parent, parent_key) in quality.FOREIGN.items():
+        known = t[parent].select(F.col(parent_key).alias(column))
+        missing = t[table].filter(F.col(column).isNotNull()).join(known, column, "left_anti").count()
+        assert found.get((table, f"foreign:{column}"), 0) == missing, (table, column)
+    for table, columns in quality.UNIQUE.items():
+        for column in columns:
+            repeated = t[table].filter(F.col(column).isNotNull()).groupBy(column).count().filter("count > 1")
+            assert found.get((table, f"unique:{column}"), 0) == (repeated.agg(F.sum("count")).first()[0] or 0)
