@@ -40,10 +40,12 @@ def load_json_dump(spark: SparkSession, path: str, name: str, out: str, now: dt.
     declared = TABLES[name]
     parsed = F.from_json("value", StructType([*declared.fields, StructField("_bad", StringType())]),
                          {"columnNameOfCorruptRecord": "_bad", "timestampNTZFormat": TIMESTAMPS})
-    lines = materialize(spark.read.text(path).select("value", parsed.alias("row")), f"json-{name}")
     fits = F.col("value").rlike(r"^\s*\{") & F.col("row").isNotNull() & F.col("row._bad").isNull()
-    lines.filter(~fits).select("value").write.text(os.path.join(out, "quarantine", name))
-    rows = lines.filter(fits).select("row.*").drop("_bad")
+    # A line that fits is kept as its typed row only, any other as its text only.
+    lines = materialize(spark.read.text(path).select("value", parsed.alias("row")).select(
+        F.when(~fits, F.col("value")).alias("refused"), F.when(fits, F.col("row").dropFields("_bad")).alias("row")), f"json-{name}")
+    lines.filter(F.col("refused").isNotNull()).select("refused").write.text(os.path.join(out, "quarantine", name))
+    rows = lines.filter(F.col("refused").isNull()).select("row.*")
     defaults = column_defaults(name, now)
     write_table(rows.select(*[F.coalesce(F.col(f.name), F.lit(defaults.get(f.name)).cast(f.dataType)).alias(f.name)
                               for f in declared]), out, name)

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -10,6 +12,8 @@ from ledgerline.operators.changes.billing import issue_invoices
 from ledgerline.operators.changes.merging import merge_duplicate_clients
 from ledgerline.operators.changes.registrations import patch_rows
 from ledgerline.plans import catalog, clients
+from ledgerline.session import materialize
+from ledgerline.sources import json_dump
 from ledgerline.sources.json_dump import load_json_dump
 from ledgerline.sources.schemas import ARTICLES, CLIENT_ACCOUNTS, INVOICES, SALE_HEADERS
 from ledgerline.sources.tables import load_snapshot, load_table, write_table
@@ -100,3 +104,13 @@ def test_a_date_range_reads_only_its_months(spark, sf001, tmp_path, capsys):
     some.explain("formatted")
     filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
     assert filters and "2025-10" in filters[0]
+
+
+def test_json_lines_that_fit_are_kept_once(spark, tmp_path, monkeypatch):
+    # Made-up articles with names that hardly compress.
+    staged = []
+    monkeypatch.setattr(json_dump, "materialize", lambda df, name: staged.append(materialize(df, name)) or staged[-1])
+    spark.range(20_000).selectExpr("CAST(id AS string) AS article_id", "sha2(CAST(id AS string), 512) AS name").write.json(str(tmp_path / "dump"))
+    load_json_dump(spark, str(tmp_path / "dump"), "articles", str(tmp_path / "out"), NOW)
+    size = lambda df: sum(os.path.getsize(unquote(urlparse(f).path)) for f in df.inputFiles())
+    assert size(staged[0]) < 1.5 * size(load_snapshot(spark, str(tmp_path / "out"), "articles"))
