@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.changes import all_decisions, change_log_results
+from ledgerline.session import materialize
 from ledgerline.sources.schemas import CHANGE_EVENTS
 from ledgerline.sources.tables import Tables, load_snapshot
 from ledgerline.streaming.batches import (
@@ -60,7 +61,9 @@ def run_change_stream(spark: SparkSession, location: str, source: str, out: str,
                 seen = read_batches(session, root, "decisions").select("seq")
                 late = fresh.filter(F.col("seq") <= F.lit(applied_up_to)).join(seen, "seq", "left_anti")
                 fresh = fresh.filter(F.col("seq") > F.lit(applied_up_to))
-        results = change_log_results(tables, log=fresh)
+        # Every target reads the batch, and most of its outputs share the decided changes.
+        fresh = materialize(fresh, "fresh-changes")
+        results = change_log_results(tables, log=fresh, stage=materialize)
         decisions = all_decisions(results, fresh)
         snapshots = {table: result.snapshot for table, result in results.values()}
         # Latest login per user over all batches so far (one row per user who logged in).

@@ -14,7 +14,7 @@ from conftest import normalize
 from ledgerline.plans import audit, changes, streams
 from ledgerline.plans.streams import AS_OF
 from ledgerline.sources.tables import load_table
-from ledgerline.streaming import daily_sales
+from ledgerline.streaming import change_log, daily_sales
 
 
 def _as_set(rows):
@@ -108,3 +108,15 @@ def test_a_change_seen_first_after_later_ones_is_quarantined(spark, sf001, tmp_p
     got = streams.stream_change_log(spark, sf001, out=out, source=str(src)).collect()
     assert late not in {r.seq for r in got} and {r.seq for r in got} == set(seqs) - {late}
     assert {r.seq for r in stream_quarantined(spark, out).collect()} == {late}
+
+
+def test_a_batch_decides_each_change_once(spark, sf001, tmp_path, monkeypatch, capsys):
+    kept = {}
+    commit = change_log.commit_batch
+    monkeypatch.setattr(change_log, "commit_batch", lambda s, root, batch, parts, tables: kept.update(parts) or commit(s, root, batch, parts, tables))
+    streams.stream_change_log(spark, sf001, out=str(tmp_path / "out"))
+    capsys.readouterr()
+    kept["decisions"].explain()
+    plan = capsys.readouterr().out
+    # Running totals need windows; the decisions are read from where they were kept instead.
+    assert "Scan parquet" in plan and "Window" not in plan
