@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from ledgerline.operators.changes.common import (
-    ChangeResult, changes_for, decision, first_reason, replace_rows,
+    ChangeResult, changes_for, decision, first_reason, update_rows,
 )
 
 
@@ -58,13 +58,13 @@ def apply_sale_events(sales: DataFrame, log: DataFrame, stage=None) -> ChangeRes
     new_status = (F.when(F.col("_c_ts").isNotNull(), F.lit("Completed"))
                    .when(F.col("_v_ts").isNotNull(), F.lit("Validated"))
                    .otherwise(F.col("status")))
-    updated = (touched.withColumn("status", new_status)
-                      .withColumn("validated_at", F.coalesce("_v_ts", "validated_at"))
-                      .withColumn("validated_by", F.when(F.col("_v_ts").isNotNull(), F.col("_v_by"))
-                                  .otherwise(F.col("validated_by")))
-                      .withColumn("completed_at", F.coalesce("_c_ts", "completed_at"))
-                      .withColumn("updated_at", F.coalesce("_last_ts", "updated_at")))
+    values = {"status": new_status,
+              "validated_at": F.coalesce("_v_ts", "validated_at"),
+              "validated_by": F.when(F.col("_v_ts").isNotNull(), F.col("_v_by")).otherwise(F.col("validated_by")),
+              "completed_at": F.coalesce("_c_ts", "completed_at"),
+              "updated_at": F.coalesce("_last_ts", "updated_at")}
+    updated = touched.withColumns(values)
     summary = updated.select("sale_id", "status", "validated_at", "validated_by", "completed_at",
                              "updated_at", "accepted_events", "rejected_events")
-    snapshot = replace_rows(sales, updated.select(*sales.columns), "sale_id")
+    snapshot = update_rows(sales, per_sale, "sale_id", values)
     return ChangeResult(summary=summary, snapshot=snapshot, decisions=decisions)

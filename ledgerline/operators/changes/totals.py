@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from ledgerline.functions.ordering import global_position
-from ledgerline.operators.changes.common import ChangeResult, decision, first_reason, replace_rows
+from ledgerline.operators.changes.common import ChangeResult, decision, first_reason, update_rows
 from ledgerline.sources.schemas import MONEY, SUM_MONEY
 
 
@@ -34,8 +34,7 @@ def recompute_sale_totals(sales: DataFrame, items: DataFrame,
         "sale_id", F.col("_lines_total").alias("total_amount"),
         F.col("total_amount").alias("previous"),
         F.coalesce(F.col("_lines_total") != F.col("total_amount"), F.lit(True)).alias("changed"))
-    updated = joined.withColumn("total_amount", F.col("_lines_total").cast(MONEY))
-    snapshot = replace_rows(sales, updated.select(*sales.columns), "sale_id")
+    snapshot = update_rows(sales, totals, "sale_id", {"total_amount": F.col("_lines_total")})
     decisions = summary.select(F.col("sale_id").alias("seq"), F.lit("sale").alias("target"),
                                F.lit("recompute_total").alias("action"),
                                *decision(F.lit(True), F.lit("")))

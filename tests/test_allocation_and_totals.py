@@ -67,3 +67,12 @@ def test_a_month_of_every_year(spark, sf001):
     rows = sales.sales_by_period(t.sale_headers, month=3)
     assert rows.count() == t.sale_headers.filter("month(sale_date) = 3").count()
     assert {r[0] for r in rows.select(F.year("sale_date")).distinct().collect()} == {2024, 2025}
+
+
+def test_totals_are_set_in_one_pass_over_the_sales(spark, sf001, capsys):
+    t = Tables(spark, sf001)
+    snapshot = recompute_sale_totals(t.sale_headers, t.sale_items).snapshot
+    capsys.readouterr()
+    snapshot.explain()
+    assert capsys.readouterr().out.count("sale_headers.parquet") == 1
+    assert snapshot.count() == t.sale_headers.count()
